@@ -334,3 +334,169 @@ def feature_table(
 
 def drop_key(df: DataFrame, key: str = "cutoff_date") -> DataFrame:
     return df.drop(key)
+
+
+# Reference SQL (DuckDB dialect) for the feature queries at their defaults,
+# over tables registered under their own names. The fact features are written
+# once over a table of cutoff dates, so the single-cutoff and backfill forms
+# share the same text.
+
+DERIVED_CUTOFF_CTE = "cut AS (SELECT CAST(max(date) - 30 AS DATE) AS cutoff FROM calendar_day)"
+
+BACKFILL_CUTOFF_CTE = (
+    "cut AS (SELECT CAST(c AS DATE) AS cutoff FROM (VALUES ('2026-08-03'), ('2026-08-10'), "
+    "('2026-08-17'), ('2026-08-24'), ('2026-08-31')) t(c))"
+)
+
+FEATURE_CUTOFF_DATES_SQL = """
+WITH cal AS (SELECT min(date) AS lo, max(date) AS hi FROM calendar_day),
+     rev AS (SELECT min(review_date) AS lo, max(review_date) AS hi FROM review)
+SELECT cal.lo AS calendar_min_date, cal.hi AS calendar_max_date,
+       rev.lo AS review_min_date, rev.hi AS review_max_date,
+       CAST(cal.hi - 30 AS DATE) AS cutoff_date,
+       CAST(cal.hi - 120 AS DATE) AS history_start_date,
+       CAST(cal.hi AS DATE) AS label_end_date
+FROM cal, rev
+"""
+
+
+def _review_features_sql(cut_cte: str) -> str:
+    return f"""
+WITH {cut_cte}
+SELECT r.listing_id, cut.cutoff AS cutoff_date,
+       count(*)::BIGINT AS total_reviews_before_cutoff,
+       count(DISTINCT r.reviewer_id)::BIGINT AS unique_reviewers_before_cutoff,
+       avg(r.comment_len)::DOUBLE AS avg_comment_len_before_cutoff,
+       max(r.comment_len)::INT AS max_comment_len_before_cutoff,
+       (cut.cutoff - max(r.review_date))::INT AS days_since_last_review
+FROM review r JOIN cut ON r.review_date <= cut.cutoff
+GROUP BY r.listing_id, cut.cutoff
+"""
+
+
+def _calendar_features_sql(cut_cte: str) -> str:
+    recent = "k.date > cut.cutoff - 30"
+    return f"""
+WITH {cut_cte}
+SELECT k.listing_id, cut.cutoff AS cutoff_date,
+       (count(*) FILTER (WHERE k.available))::BIGINT AS available_days_last_90d,
+       (count(*) FILTER (WHERE k.available))::DOUBLE / count(*) AS available_rate_last_90d,
+       avg(k.minimum_nights)::DOUBLE AS avg_minimum_nights_calendar_last_90d,
+       avg(k.maximum_nights)::DOUBLE AS avg_maximum_nights_calendar_last_90d,
+       (count(*) FILTER (WHERE k.available AND {recent}))::BIGINT AS available_days_last_30d,
+       CASE WHEN count(*) FILTER (WHERE {recent}) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE k.available AND {recent}))::DOUBLE
+                 / count(*) FILTER (WHERE {recent}) END AS available_rate_last_30d,
+       (avg(k.minimum_nights) FILTER (WHERE {recent}))::DOUBLE AS avg_minimum_nights_calendar_last_30d,
+       (avg(k.maximum_nights) FILTER (WHERE {recent}))::DOUBLE AS avg_maximum_nights_calendar_last_30d
+FROM calendar_day k JOIN cut ON k.date BETWEEN cut.cutoff - 90 AND cut.cutoff
+GROUP BY k.listing_id, cut.cutoff
+"""
+
+
+def _demand_labels_sql(cut_cte: str) -> str:
+    return f"""
+WITH {cut_cte}, agg AS (
+  SELECT k.listing_id, cut.cutoff AS cutoff_date,
+         count(*)::BIGINT AS future_calendar_days_observed_30d,
+         (count(*) FILTER (WHERE k.available))::BIGINT AS future_available_days_30d
+  FROM calendar_day k JOIN cut ON k.date > cut.cutoff AND k.date <= cut.cutoff + 30
+  GROUP BY k.listing_id, cut.cutoff
+)
+SELECT listing_id, cutoff_date, future_calendar_days_observed_30d, future_available_days_30d,
+       future_available_days_30d::DOUBLE / future_calendar_days_observed_30d AS future_available_rate_30d,
+       CASE WHEN future_available_days_30d::DOUBLE / future_calendar_days_observed_30d <= 0.30::DOUBLE
+            THEN 1 ELSE 0 END::INT AS high_demand_proxy
+FROM agg
+"""
+
+
+# Bathrooms from free text: trimmed and lower-cased; half baths are 0.5;
+# otherwise the first unsigned decimal number; otherwise NULL.
+_BATHROOMS_SQL_EXPR = """
+CASE WHEN bt IS NULL OR bt = '' THEN NULL
+     WHEN bt LIKE '%half-bath%' OR bt LIKE '%half bath%' THEN 0.5
+     WHEN regexp_extract(bt, '([0-9]+(\\.[0-9]+)?)', 1) = '' THEN NULL
+     ELSE CAST(regexp_extract(bt, '([0-9]+(\\.[0-9]+)?)', 1) AS DOUBLE) END
+"""
+
+BATHROOMS_PARSE_SQL = f"""
+SELECT listing_id, bathrooms_text, {_BATHROOMS_SQL_EXPR} AS bathrooms
+FROM (SELECT *, lower(regexp_replace(bathrooms_text, '^\\s+|\\s+$', '', 'g')) AS bt FROM listing)
+"""
+
+LISTING_TYPE_COERCION_SQL = """
+SELECT listing_id, accommodates,
+       CASE WHEN isnan(bedrooms) THEN NULL ELSE bedrooms END AS bedrooms,
+       CASE WHEN isnan(beds) THEN NULL ELSE beds END AS beds,
+       CAST(listing_price AS DOUBLE) AS listing_price,
+       minimum_nights, maximum_nights, instant_bookable
+FROM listing
+"""
+
+STATIC_LISTING_FEATURES_SQL = f"""
+WITH hc AS (SELECT host_id, count(*)::BIGINT AS host_listing_count
+            FROM listing WHERE host_id IS NOT NULL GROUP BY host_id),
+     l AS (SELECT *, lower(regexp_replace(bathrooms_text, '^\\s+|\\s+$', '', 'g')) AS bt FROM listing)
+SELECT l.listing_id, l.room_type, l.property_type, l.accommodates,
+       CASE WHEN isnan(l.bedrooms) THEN NULL ELSE l.bedrooms END AS bedrooms,
+       CASE WHEN isnan(l.beds) THEN NULL ELSE l.beds END AS beds,
+       {_BATHROOMS_SQL_EXPR} AS bathrooms,
+       CAST(l.listing_price AS DOUBLE) AS listing_price,
+       l.minimum_nights, l.maximum_nights, l.instant_bookable,
+       h.is_superhost, n.name AS neighbourhood_name, hc.host_listing_count
+FROM l
+LEFT JOIN host h ON h.host_id = l.host_id
+LEFT JOIN hc ON hc.host_id = l.host_id
+LEFT JOIN neighbourhood n ON n.neighbourhood_id = l.neighbourhood_id
+"""
+
+
+def _feature_table_sql(cut_cte: str) -> str:
+    return f"""
+WITH lab AS ({_demand_labels_sql(cut_cte)}),
+     cal AS ({_calendar_features_sql(cut_cte)}),
+     rev AS ({_review_features_sql(cut_cte)}),
+     st AS ({STATIC_LISTING_FEATURES_SQL})
+SELECT lab.listing_id,
+       lab.future_calendar_days_observed_30d, lab.future_available_days_30d,
+       lab.future_available_rate_30d, lab.high_demand_proxy,
+       st.room_type, st.property_type, st.accommodates, st.bedrooms, st.beds, st.bathrooms,
+       st.listing_price, st.minimum_nights, st.maximum_nights, st.instant_bookable,
+       st.is_superhost, st.neighbourhood_name, st.host_listing_count,
+       cal.available_days_last_90d, cal.available_rate_last_90d,
+       cal.avg_minimum_nights_calendar_last_90d, cal.avg_maximum_nights_calendar_last_90d,
+       cal.available_days_last_30d, cal.available_rate_last_30d,
+       cal.avg_minimum_nights_calendar_last_30d, cal.avg_maximum_nights_calendar_last_30d,
+       coalesce(rev.total_reviews_before_cutoff, 0)::BIGINT AS total_reviews_before_cutoff,
+       coalesce(rev.unique_reviewers_before_cutoff, 0)::BIGINT AS unique_reviewers_before_cutoff,
+       rev.avg_comment_len_before_cutoff, rev.max_comment_len_before_cutoff,
+       coalesce(rev.days_since_last_review, 90)::INT AS days_since_last_review,
+       lab.cutoff_date, 'v1' AS dataset_version
+FROM lab
+JOIN st ON st.listing_id = lab.listing_id
+JOIN cal ON cal.listing_id = lab.listing_id AND cal.cutoff_date = lab.cutoff_date
+LEFT JOIN rev ON rev.listing_id = lab.listing_id AND rev.cutoff_date = lab.cutoff_date
+"""
+
+
+def _drop_cutoff(sql: str, columns: str) -> str:
+    return f"SELECT {columns} FROM ({sql})"
+
+
+REVIEW_FEATURES_SQL = _drop_cutoff(
+    _review_features_sql(DERIVED_CUTOFF_CTE), "* EXCLUDE (cutoff_date)"
+)
+CALENDAR_WINDOW_FEATURES_SQL = _drop_cutoff(
+    _calendar_features_sql(DERIVED_CUTOFF_CTE), "* EXCLUDE (cutoff_date)"
+)
+DEMAND_LABELS_SQL = _drop_cutoff(_demand_labels_sql(DERIVED_CUTOFF_CTE), "* EXCLUDE (cutoff_date)")
+LABEL_DISTRIBUTION_SQL = f"""
+WITH lab AS ({DEMAND_LABELS_SQL})
+SELECT high_demand_proxy, count(*)::BIGINT AS count,
+       round_even(count(*)::DOUBLE / (SELECT count(*) FROM lab), 4) AS percentage
+FROM lab GROUP BY high_demand_proxy
+ORDER BY count DESC, high_demand_proxy ASC
+"""
+FEATURE_TABLE_SQL = _feature_table_sql(DERIVED_CUTOFF_CTE)
+MULTI_CUTOFF_FEATURE_SQL = _feature_table_sql(BACKFILL_CUTOFF_CTE)

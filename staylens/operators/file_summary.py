@@ -99,3 +99,22 @@ def raise_on_first_failure(checks: DataFrame) -> None:
     failed = [r["check_name"] for r in checks.where(F.col("first_failure")).collect()]
     if failed:
         raise SummaryCheckFailed(f"file summary check failed: {failed[0]}")
+
+
+# Reference SQL (DuckDB dialect): the file summary before writing.
+NEIGHBOURHOOD_FILE_SUMMARY_SQL = """
+WITH s AS (
+  SELECT neighbourhood,
+         count(listing_id)::BIGINT AS num_listings,
+         avg(price) AS avg_price,
+         median(price)::DOUBLE AS median_price,
+         avg(minimum_nights)::DOUBLE AS avg_minimum_nights,
+         avg(availability_365)::DOUBLE AS availability_365_avg,
+         coalesce(sum(number_of_reviews), 0)::BIGINT AS total_reviews,
+         coalesce(sum(number_of_reviews), 0)::DOUBLE / count(listing_id) AS reviews_per_listing
+  FROM raw_listings WHERE neighbourhood IS NOT NULL GROUP BY neighbourhood
+)
+SELECT s.*, coalesce(g.tourism_segment, 'unknown') AS tourism_segment,
+       coalesce(g.priority_level, 'unknown') AS priority_level
+FROM s LEFT JOIN neighbourhood_segment g ON g.neighbourhood = s.neighbourhood
+"""

@@ -75,3 +75,21 @@ def apply_pii_policy(listing: DataFrame) -> DataFrame:
     if "listing_price" in keep:
         out = out.withColumn("listing_price", F.col("listing_price").cast("double"))
     return out
+
+
+# Reference SQL (DuckDB dialect) with the test salt 'pepper-01'.
+HOST_PSEUDONYMS_SQL = """
+SELECT host_id, sha256('pepper-01_' || CAST(host_id AS VARCHAR)) AS host_key FROM host
+"""
+
+LISTING_PII_STRIP_SQL = """
+SELECT listing_id, neighbourhood, price, minimum_nights, availability_365, number_of_reviews,
+       sha256('pepper-01_' || CAST(host_id AS VARCHAR)) AS host_key
+FROM raw_listings
+"""
+
+PII_POLICY_PROJECTION_SQL = """
+SELECT listing_id, room_type, property_type, accommodates, bedrooms, beds,
+       CAST(listing_price AS DOUBLE) AS listing_price, minimum_nights, maximum_nights, instant_bookable
+FROM listing
+"""

@@ -285,3 +285,31 @@ def feature_table_checks(df: DataFrame) -> DataFrame:
         F.lit(len(inputs)).cast("int").alias("model_input_column_count"),
         passed.alias("passed"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the source audits.
+TABLE_ROW_COUNTS_SQL = """
+SELECT * FROM (
+  SELECT 'calendar_day' AS table_name, count(*)::BIGINT AS row_count FROM calendar_day
+  UNION ALL SELECT 'host', count(*)::BIGINT FROM host
+  UNION ALL SELECT 'listing', count(*)::BIGINT FROM listing
+  UNION ALL SELECT 'neighbourhood', count(*)::BIGINT FROM neighbourhood
+  UNION ALL SELECT 'review', count(*)::BIGINT FROM review
+) ORDER BY table_name
+"""
+
+CALENDAR_QUALITY_AUDIT_SQL = """
+SELECT count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE price IS NULL)::BIGINT AS null_price,
+       count(*) FILTER (WHERE adjusted_price IS NULL)::BIGINT AS null_adjusted_price,
+       count(*) FILTER (WHERE available IS NULL)::BIGINT AS null_available,
+       min(date) AS min_calendar_date, max(date) AS max_calendar_date
+FROM calendar_day
+"""
+
+REVIEW_QUALITY_AUDIT_SQL = """
+SELECT count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE comment_len IS NULL)::BIGINT AS null_comment_len,
+       min(review_date) AS min_review_date, max(review_date) AS max_review_date
+FROM review
+"""

@@ -43,8 +43,18 @@ def read_segments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write CSV with a header, replacing the target folder."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write CSV with a header, replacing the target folder.
+
+    Leading and trailing spaces are kept (Spark's CSV writer trims them by
+    default), so names that differ only in spacing stay distinct.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
