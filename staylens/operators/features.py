@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.cleaning import parse_bathrooms, to_boolean, to_double, to_int
@@ -210,13 +210,15 @@ def demand_labels(
 
 
 def label_distribution(labels: DataFrame, label: str = "high_demand_proxy") -> DataFrame:
-    """Count and 0-1 share (4 places, half to even) of each label value, largest first."""
+    """Count and 0-1 share (4 places, half to even) of each label value, largest first.
+
+    The share's denominator is summed over the per-label counts, a frame with
+    one row per label value.
+    """
     counts = labels.groupBy(label).agg(F.count(F.lit(1)).alias("count"))
-    total = labels.agg(F.count(F.lit(1)).alias("total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .select(label, "count", F.bround(F.col("count") / F.col("total"), 4).alias("percentage"))
-        .orderBy(F.col("count").desc(), F.col(label).asc())
+    total = F.sum("count").over(Window.partitionBy(F.lit(0)))
+    return counts.select(label, "count", F.bround(F.col("count") / total, 4).alias("percentage")).orderBy(
+        F.col("count").desc(), F.col(label).asc()
     )
 
 

@@ -68,18 +68,10 @@ class SnapshotStore:
     def append_log(self, snapshot: str, published: bool, note: str, checks: DataFrame | None = None) -> None:
         """Append one log row; ``checks`` is a one-row frame of check columns."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        head = self.spark.createDataFrame(
-            [(snapshot, now, published, note)],
-            "snapshot string, written_at timestamp, published boolean, note string",
-        )
-        if checks is None:
-            checks = self.spark.createDataFrame(
-                [(None, None, None, None, None, None)],
-                "row_count bigint, null_neighbourhoods bigint, bad_prices bigint, "
-                "bad_availability bigint, passed boolean, failed_checks array<string>",
-            )
-        row = head.crossJoin(checks).select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields])
-        row.coalesce(1).write.mode("append").parquet(self.log_path)
+        names = [f.name for f in LOG_SCHEMA.fields[4:]]
+        values = checks.first().asDict() if checks is not None else {}
+        row = (snapshot, now, published, note, *[values.get(n) for n in names])
+        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     def latest(self, published_only: bool = True, note_prefix: str | None = None) -> str | None:
         """Path of the newest snapshot (published only, or with a note prefix), or None."""
