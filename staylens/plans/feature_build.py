@@ -9,7 +9,6 @@ version through ``published_features``.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from staylens.operators import features as fops
 from staylens.operators import quality as qops
 from staylens.operators.privacy import pii_audit
 from staylens.plans.features import feature_table
-from staylens.session import job_dir, shared_dir
+from staylens.session import job_dir, shared_dir, source_key
 from staylens.sources.feature_store import FeatureStore
 from staylens.sources.warehouse import Warehouse
 
@@ -71,7 +70,7 @@ class FeatureChecksFailed(ValueError):
 def store_for(spark: SparkSession, root: str, store_root: str | None = None) -> FeatureStore:
     """The feature store of datasets built from the tables below ``root``."""
     if store_root is None:
-        key = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+        key = source_key(spark, root, SOURCE_TABLES)
         store_root = job_dir(spark, "features", key)
     return FeatureStore(spark, store_root)
 

@@ -7,13 +7,11 @@ named by ``spark.checkpoint.dir`` unless an output folder is given.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import market as ops
 from staylens.operators.quality import market_summary_checks
-from staylens.session import job_dir
+from staylens.session import job_dir, source_key
 from staylens.sources.summary_store import SnapshotStore
 from staylens.sources.warehouse import Warehouse
 
@@ -76,7 +74,7 @@ class SummaryRefreshFailed(RuntimeError):
 def summary_store(spark: SparkSession, root: str, as_of=ops.DEFAULT_AS_OF, store_root: str | None = None) -> SnapshotStore:
     """The snapshot store of the summary built from ``root`` at ``as_of``."""
     if store_root is None:
-        key = hashlib.sha256(f"{root.rstrip('/')}|{as_of}".encode()).hexdigest()[:16]
+        key = source_key(spark, root, ["listing", "calendar_day", "review"], extra=str(as_of))
         store_root = job_dir(spark, "market_summary", key)
     return SnapshotStore(spark, store_root)
 

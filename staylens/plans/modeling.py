@@ -81,9 +81,10 @@ def majority_baseline_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _coefficients(spark: SparkSession, root: str, balanced: bool) -> DataFrame:
-    design = design_matrix(spark, root)
-    _, pre = _fitted(spark, root)
+    inputs, pre = _fitted(spark, root)
+    design = pre.transform(inputs).select("high_demand_proxy", "features").cache()
     model = mops.fit_logistic(design, balanced=balanced)
+    design.unpersist()
     rows = mops.coefficient_table(model, pre.feature_names())
     return spark.createDataFrame(rows, "term string, coefficient double")
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC calendar days, adaptive execution (runtime
 # re-planning of join strategies, skew splitting and partition coalescing) and
@@ -58,13 +59,14 @@ def shared_dir(spark: SparkSession) -> str:
     setting is absent and the session is local (tests, a laptop), a fresh
     private folder is created and registered as the checkpoint folder.
     """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a shared folder "
@@ -80,10 +82,23 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "staylens", *parts])
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, if it is local."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
+def source_key(spark: SparkSession, root: str, names: tuple[str, ...] | list[str], extra: str = "") -> str:
+    """A short key for the current contents of tables below ``root``.
+
+    Each data file's path, size and modification time is hashed and the
+    hashes are summed in one aggregation (file metadata only; contents are not
+    read), so outputs derived from changed tables get a new key instead of
+    being reused.
+    """
+    base = root.rstrip("/")
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load([f"{base}/{n}.parquet" for n in sorted(names)])
+    )
+    digest = files.agg(
+        F.sum(F.xxhash64("path", "length", F.col("modificationTime").cast("long")).cast("decimal(38,0)")).alias("h"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    text = f"{base}|{','.join(sorted(names))}|{digest['h']}|{digest['n']}|{extra}"
+    return hashlib.sha256(text.encode()).hexdigest()[:16]

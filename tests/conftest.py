@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -56,6 +57,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def normalise(value, places: int = 6):
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float):
         if value != value:
             return "nan"
