@@ -175,14 +175,17 @@ def baseline_summary(listing: DataFrame, calendar: DataFrame, review: DataFrame,
     )
     counts = listing_review_counts(review.select("listing_id"))
     out = _summarise(listing, rates, counts, ["availability_30_rate"])
-    return out.select(*SUMMARY_COLUMNS[:-1]).orderBy(
-        F.col("num_listings").desc(), F.col("neighbourhood").asc_nulls_last()
-    )
+    return largest_first(out.select(*SUMMARY_COLUMNS[:-1]))
 
 
 def largest_first(summary: DataFrame) -> DataFrame:
-    """Order a summary by listing count descending, then neighbourhood (NULL last)."""
-    return summary.orderBy(F.col("num_listings").desc(), F.col("neighbourhood").asc_nulls_last())
+    """Order a summary by listing count descending, then neighbourhood (NULL last).
+
+    A summary holds one row per neighbourhood, a number bounded by the city
+    map rather than by the data, so it is sorted in one partition instead of
+    paying for a sampled range-partitioning job.
+    """
+    return summary.coalesce(1).orderBy(F.col("num_listings").desc(), F.col("neighbourhood").asc_nulls_last())
 
 
 def top_neighbourhoods(summary: DataFrame, k: int = 10) -> DataFrame:
