@@ -209,6 +209,67 @@ def demand_labels(
     )
 
 
+LABEL_COLUMNS = [
+    "future_calendar_days_observed_30d",
+    "future_available_days_30d",
+    "future_available_rate_30d",
+    "high_demand_proxy",
+]
+
+
+def calendar_labels_and_windows(
+    calendar: DataFrame,
+    cutoffs: Sequence,
+    past: int = PAST_DAYS,
+    recent: int = RECENT_DAYS,
+    future: int = FUTURE_DAYS,
+    threshold: float = THRESHOLD,
+) -> DataFrame:
+    """Labels and history-window features per (listing, cutoff) from one calendar pass.
+
+    Equal to ``demand_labels`` inner-joined with ``calendar_window_features``:
+    each row is paired with the cutoffs whose span [c - past, c + future]
+    holds it, and one aggregation computes the history, recent and future
+    columns with conditional counts. Listings without history or without
+    future rows are dropped, as the inner join would drop them.
+    """
+    rows = _expand_to_cutoffs(
+        calendar.select("listing_id", "date", "available", "minimum_nights", "maximum_nights"),
+        "date",
+        cutoffs,
+        past,
+        future,
+    )
+    c, d = F.col("cutoff_date"), F.col("date")
+    hist = d <= c
+    fut = d > c
+    rec = hist & (d > F.date_sub(c, recent))
+    avail = F.coalesce(F.col("available"), F.lit(False))
+    agg = rows.groupBy("listing_id", "cutoff_date").agg(
+        F.count_if(fut).alias("future_calendar_days_observed_30d"),
+        F.count_if(fut & avail).alias("future_available_days_30d"),
+        F.count_if(hist).alias("_n_hist"),
+        F.count_if(hist & avail).alias("available_days_last_90d"),
+        F.avg(F.when(hist, F.col("minimum_nights"))).cast("double").alias("avg_minimum_nights_calendar_last_90d"),
+        F.avg(F.when(hist, F.col("maximum_nights"))).cast("double").alias("avg_maximum_nights_calendar_last_90d"),
+        F.count_if(rec).alias("_n_recent"),
+        F.count_if(rec & avail).alias("available_days_last_30d"),
+        F.avg(F.when(rec, F.col("minimum_nights"))).cast("double").alias("avg_minimum_nights_calendar_last_30d"),
+        F.avg(F.when(rec, F.col("maximum_nights"))).cast("double").alias("avg_maximum_nights_calendar_last_30d"),
+    )
+    rate = F.col("future_available_days_30d").cast("double") / F.col("future_calendar_days_observed_30d")
+    return (
+        agg.where((F.col("_n_hist") > 0) & (F.col("future_calendar_days_observed_30d") > 0))
+        .withColumn("future_available_rate_30d", rate)
+        .withColumn("high_demand_proxy", F.when(rate <= F.lit(threshold), 1).otherwise(0))
+        .withColumn("available_rate_last_90d", F.col("available_days_last_90d") / F.col("_n_hist"))
+        .withColumn(
+            "available_rate_last_30d", F.try_divide(F.col("available_days_last_30d").cast("double"), F.col("_n_recent"))
+        )
+        .select("listing_id", "cutoff_date", *LABEL_COLUMNS, *CALENDAR_FEATURE_COLUMNS)
+    )
+
+
 def label_distribution(labels: DataFrame, label: str = "high_demand_proxy") -> DataFrame:
     """Count and 0-1 share (4 places, half to even) of each label value, largest first.
 
@@ -257,9 +318,10 @@ def coerce_listing_types(listing: DataFrame) -> DataFrame:
 def static_listing_features(listing: DataFrame, host: DataFrame, neighbourhood: DataFrame) -> DataFrame:
     """One privacy-safe row of static features per listing.
 
-    Host flags and host listing counts are both keyed by host_id, so they
-    are joined to listings in one shuffle on host_id; the fixed neighbourhood
-    names are broadcast after a size check. No ids other than listing_id leave.
+    Host flags and host listing counts are both keyed by host_id: they are
+    combined first (one row per host) and joined to listings once; the fixed
+    neighbourhood names are broadcast after a size check. No ids other than
+    listing_id leave.
     """
     types = {f.name: f.dataType for f in listing.schema.fields}
     base = listing.select(
@@ -277,12 +339,14 @@ def static_listing_features(listing: DataFrame, host: DataFrame, neighbourhood:
         to_int("maximum_nights", types.get("maximum_nights")).alias("maximum_nights"),
         to_boolean("instant_bookable", types.get("instant_bookable")).alias("instant_bookable"),
     )
-    counts = host_listing_counts(listing.select("host_id"))
-    hosts = host.select("host_id", "is_superhost")
+    # One row per host that has listings: its listing count and superhost flag.
+    hosts = host_listing_counts(listing.select("host_id")).join(
+        host.select("host_id", "is_superhost"), "host_id", "left"
+    )
     names = broadcast_if_small(
         neighbourhood.select("neighbourhood_id", F.col("name").alias("neighbourhood_name"))
     )
-    joined = base.join(hosts, "host_id", "left").join(counts, "host_id", "left").join(names, "neighbourhood_id", "left")
+    joined = base.join(hosts, "host_id", "left").join(names, "neighbourhood_id", "left")
     return joined.select("listing_id", *STATIC_COLUMNS)
 
 
@@ -315,12 +379,11 @@ def feature_table(
     features; listings without reviews get counts 0, recency ``past`` and NULL
     comment lengths. Static columns ignore the cutoff.
     """
-    labels = demand_labels(calendar, cutoffs, future, threshold)
+    calendar_part = calendar_labels_and_windows(calendar, cutoffs, past, recent, future, threshold)
     static = static_listing_features(listing, host, neighbourhood)
-    window = calendar_window_features(calendar, cutoffs, past, recent)
     reviews = review_features(review, cutoffs)
     keys = ["listing_id", "cutoff_date"]
-    joined = labels.join(window, keys, "inner").join(reviews, keys, "left").join(static, "listing_id", "inner")
+    joined = calendar_part.join(reviews, keys, "left").join(static, "listing_id", "inner")
     filled = joined.select(
         "*",
     ).withColumns(

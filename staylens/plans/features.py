@@ -68,8 +68,8 @@ def label_distribution(spark: SparkSession, root: str) -> DataFrame:
 def static_listing_features(spark: SparkSession, root: str) -> DataFrame:
     """One privacy-safe static row per listing; fails if listing ids repeat."""
     w = Warehouse(spark, root)
-    out = ops.static_listing_features(w.listing, w.host, w.neighbourhood)
-    return out
+    assert_unique(w.listing.select("listing_id"), ["listing_id"], "listing")
+    return ops.static_listing_features(w.listing, w.host, w.neighbourhood)
 
 
 def assert_unique(df: DataFrame, keys: Sequence[str], what: str) -> None:
@@ -126,8 +126,7 @@ def backfill_features(
         future=future, threshold=threshold,
     )
     (
-        rows.repartition("cutoff_date")
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("cutoff_date")
         .parquet(out_path)
