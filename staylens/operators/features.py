@@ -382,11 +382,20 @@ def feature_table(
     calendar_part = calendar_labels_and_windows(calendar, cutoffs, past, recent, future, threshold)
     static = static_listing_features(listing, host, neighbourhood)
     reviews = review_features(review, cutoffs)
+    return assemble_features(calendar_part, reviews, static, dataset_version, past)
+
+
+def assemble_features(
+    calendar_part: DataFrame, reviews: DataFrame, static: DataFrame, dataset_version: str, past: int = PAST_DAYS
+) -> DataFrame:
+    """Join label+calendar, review and static parts into the feature-table columns.
+
+    Listings without reviews up to the cutoff get counts 0, recency ``past``
+    and NULL comment lengths.
+    """
     keys = ["listing_id", "cutoff_date"]
     joined = calendar_part.join(reviews, keys, "left").join(static, "listing_id", "inner")
-    filled = joined.select(
-        "*",
-    ).withColumns(
+    filled = joined.withColumns(
         {
             "total_reviews_before_cutoff": F.coalesce("total_reviews_before_cutoff", F.lit(0).cast("bigint")),
             "unique_reviewers_before_cutoff": F.coalesce("unique_reviewers_before_cutoff", F.lit(0).cast("bigint")),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from staylens.functions.cleaning import parse_bathrooms
 from staylens.operators import features as ops
 from staylens.operators import privacy
+from staylens.operators.backfill import feature_table_at
 from staylens.session import job_dir
 from staylens.sources.warehouse import Warehouse
 
@@ -114,14 +115,17 @@ def backfill_features(
     """Feature rows at several cutoffs in one job, written partitioned by cutoff.
 
     Every cutoff's windows are checked against the calendar first. The
-    calendar and reviews are scanned once for all cutoffs. The output is
+    calendar and reviews are scanned once for all cutoffs and rolled up per
+    listing and day; features at each cutoff are differences of running
+    totals, so the cost grows with the data plus listings x cutoffs, not
+    with rows x cutoffs. The output is
     partitioned by ``cutoff_date`` and written with dynamic partition
     overwrite, so rerunning one cutoff replaces only that cutoff's rows.
     Returns the written rows for the requested cutoffs.
     """
     w = Warehouse(spark, root)
     checked = ops.check_cutoffs(ops.date_ranges(w.calendar_day, w.review), cutoffs, past, future)
-    rows = ops.feature_table(
+    rows = feature_table_at(
         w.listing, w.host, w.neighbourhood, w.calendar_day, w.review, checked, dataset_version, past=past,
         future=future, threshold=threshold,
     )

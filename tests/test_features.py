@@ -143,3 +143,34 @@ def test_published_dataset_round_trips_through_csv(spark, sf001, scratch):
     assert csv_only.metadata("v1") == {}
     with pytest.raises(FileNotFoundError):
         csv_only.load("v9")
+
+
+@pytest.mark.parametrize("step,count", [(1, 12), (7, 5)])
+def test_running_totals_equal_expansion(spark, sf001, step, count):
+    from staylens.operators import backfill
+
+    w = feature_job.Warehouse(spark, sf001)
+    cutoffs = [C - dt.timedelta(days=step * i) for i in range(count)]
+    cal_a = f.calendar_labels_and_windows(w.calendar_day, cutoffs)
+    cal_b = backfill.calendar_labels_and_windows_at(w.calendar_day, cutoffs)
+    rev_a = f.review_features(w.review, cutoffs)
+    rev_b = backfill.review_features_at(w.review, cutoffs)
+    for a, b in ((cal_a, cal_b), (rev_a, rev_b)):
+        assert a.count() == b.count()
+        joined = a.alias("a").join(b.alias("b"), ["listing_id", "cutoff_date"])
+        assert joined.count() == a.count()
+        for c in a.columns[2:]:
+            same = F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) | F.coalesce(
+                F.abs(F.col(f"a.{c}") - F.col(f"b.{c}")) <= 1e-9, F.lit(False)
+            )
+            diff = joined.where(~same)
+            assert diff.count() == 0, c
+
+
+def test_copies_per_row():
+    from staylens.operators.backfill import copies_per_row
+
+    weekly = [C - dt.timedelta(days=7 * i) for i in range(5)]
+    daily = [C - dt.timedelta(days=i) for i in range(30)]
+    assert copies_per_row(weekly, 120) == 5 and copies_per_row(daily, 120) == 30
+    assert copies_per_row([C, C - dt.timedelta(days=200)], 120) == 1
