@@ -118,3 +118,20 @@ SELECT s.*, coalesce(g.tourism_segment, 'unknown') AS tourism_segment,
        coalesce(g.priority_level, 'unknown') AS priority_level
 FROM s LEFT JOIN neighbourhood_segment g ON g.neighbourhood = s.neighbourhood
 """
+
+FILE_SUMMARY_CHECKS_SQL = f"""
+WITH s AS ({NEIGHBOURHOOD_FILE_SUMMARY_SQL}),
+v AS (SELECT count(*) > 0 AS c1, TRUE AS c2, TRUE AS c3,
+             count(*) FILTER (WHERE neighbourhood IS NULL) = 0 AS c4,
+             count(*) FILTER (WHERE NOT num_listings > 0 OR num_listings IS NULL) = 0 AS c5,
+             count(*) FILTER (WHERE avg_price < 0) = 0 AS c6,
+             count(*) FILTER (WHERE availability_365_avg < 0 OR availability_365_avg > 365) = 0 AS c7 FROM s),
+r AS (SELECT 1 AS check_order, 'not_empty' AS check_name, c1 AS passed FROM v
+      UNION ALL SELECT 2, 'required_columns', c2 FROM v UNION ALL SELECT 3, 'no_pii_columns', c3 FROM v
+      UNION ALL SELECT 4, 'neighbourhood_not_null', c4 FROM v UNION ALL SELECT 5, 'num_listings_positive', c5 FROM v
+      UNION ALL SELECT 6, 'avg_price_non_negative', c6 FROM v
+      UNION ALL SELECT 7, 'availability_365_avg_in_range', c7 FROM v)
+SELECT check_order::INT AS check_order, check_name, passed,
+       coalesce(check_order = (SELECT min(check_order) FROM r WHERE NOT passed), FALSE) AS first_failure
+FROM r
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staylens.operators.features import FEATURE_TABLE_SQL
 from staylens.operators.quality import LABEL_COLUMNS, TARGET
 
 TEXT_INPUTS = ("room_type", "property_type", "neighbourhood_name")
@@ -178,3 +179,53 @@ def fit_preprocessor(train: DataFrame, inputs: Sequence[str] | None = None, appr
         modes=modes,
         categories=categories,
     )
+
+
+
+# Reference SQL (DuckDB dialect) for input selection and the fitted
+# preprocessing over all published feature rows.
+_NUMERIC_INPUTS = [
+    "accommodates", "bedrooms", "beds", "bathrooms", "listing_price", "minimum_nights", "maximum_nights",
+    "instant_bookable", "is_superhost", "host_listing_count", "available_days_last_90d", "available_rate_last_90d",
+    "avg_minimum_nights_calendar_last_90d", "avg_maximum_nights_calendar_last_90d", "available_days_last_30d",
+    "available_rate_last_30d", "avg_minimum_nights_calendar_last_30d", "avg_maximum_nights_calendar_last_30d",
+    "total_reviews_before_cutoff", "unique_reviewers_before_cutoff", "avg_comment_len_before_cutoff",
+    "max_comment_len_before_cutoff", "days_since_last_review",
+]
+
+MODEL_INPUT_SELECTION_SQL = f"""
+SELECT listing_id, high_demand_proxy, room_type, property_type, accommodates, bedrooms, beds, bathrooms,
+       listing_price, minimum_nights, maximum_nights, CAST(instant_bookable AS DOUBLE) AS instant_bookable,
+       CAST(is_superhost AS DOUBLE) AS is_superhost, neighbourhood_name, host_listing_count,
+       available_days_last_90d, available_rate_last_90d, avg_minimum_nights_calendar_last_90d,
+       avg_maximum_nights_calendar_last_90d, available_days_last_30d, available_rate_last_30d,
+       avg_minimum_nights_calendar_last_30d, avg_maximum_nights_calendar_last_30d, total_reviews_before_cutoff,
+       unique_reviewers_before_cutoff, avg_comment_len_before_cutoff, max_comment_len_before_cutoff,
+       days_since_last_review
+FROM ({FEATURE_TABLE_SQL})
+"""
+
+_INPUTS = f"m AS ({MODEL_INPUT_SELECTION_SQL})"
+
+MEDIAN_IMPUTATION_SQL = f"WITH {_INPUTS} SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, median(CAST({c} AS DOUBLE))::DOUBLE AS fill_value FROM m" for c in _NUMERIC_INPUTS
+) + ") WHERE fill_value IS NOT NULL"
+
+STANDARD_SCALING_SQL = f"WITH {_INPUTS} " + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, avg(x)::DOUBLE AS mean,
+       CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END::DOUBLE AS scale
+FROM (SELECT coalesce(CAST({c} AS DOUBLE), (SELECT median(CAST({c} AS DOUBLE)) FROM m)) AS x FROM m)"""
+    for c in _NUMERIC_INPUTS
+)
+
+MODE_IMPUTATION_SQL = f"WITH {_INPUTS} " + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name,
+       (SELECT {c} FROM m WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} ASC LIMIT 1) AS fill_value"""
+    for c in TEXT_INPUTS
+)
+
+ONE_HOT_ENCODING_SQL = f"WITH {_INPUTS} " + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, v AS category, (row_number() OVER (ORDER BY v) - 1)::INT AS slot
+FROM (SELECT DISTINCT {c} AS v FROM m WHERE {c} IS NOT NULL)"""
+    for c in TEXT_INPUTS
+)

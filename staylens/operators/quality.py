@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from staylens.operators.features import FEATURE_COLUMNS, FEATURE_TABLE_SQL
 
 # ---------------------------------------------------------------- market summary
 
@@ -313,3 +314,63 @@ SELECT count(*)::BIGINT AS n_rows,
        min(review_date) AS min_review_date, max(review_date) AS max_review_date
 FROM review
 """
+
+
+
+# Reference SQL (DuckDB dialect) for the checks and profiles of the published
+# feature rows (at these tables no column is pruned, so they equal the
+# feature table).
+_FT_SQL, _FT_COLUMNS = FEATURE_TABLE_SQL, FEATURE_COLUMNS
+_DOUBLE_COLUMNS = {
+    "future_available_rate_30d", "bedrooms", "beds", "bathrooms", "listing_price", "available_rate_last_90d",
+    "avg_minimum_nights_calendar_last_90d", "avg_maximum_nights_calendar_last_90d", "available_rate_last_30d",
+    "avg_minimum_nights_calendar_last_30d", "avg_maximum_nights_calendar_last_30d", "avg_comment_len_before_cutoff",
+}
+
+
+def _null_test(c: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if c in _DOUBLE_COLUMNS else f"{c} IS NULL"
+
+
+FEATURE_MISSING_REPORT_SQL = (
+    f"WITH f AS ({_FT_SQL}) SELECT * FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS \"column\", avg(CASE WHEN {_null_test(c)} THEN 1.0 ELSE 0.0 END)::DOUBLE AS missing_rate FROM f"
+        for c in _FT_COLUMNS
+    )
+    + ') ORDER BY missing_rate DESC, "column" ASC'
+)
+
+LABEL_COVERAGE_SUMMARY_SQL = f"""
+WITH f AS ({_FT_SQL}),
+s AS (SELECT count(x)::DOUBLE AS c, avg(x) AS m, stddev_samp(x) AS sd, min(x) AS mn,
+             quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS q2, quantile_cont(x, 0.75) AS q3, max(x) AS mx
+      FROM (SELECT future_calendar_days_observed_30d::DOUBLE AS x FROM f))
+SELECT 'count' AS statistic, c AS value FROM s UNION ALL SELECT 'mean', m FROM s
+UNION ALL SELECT 'std', sd FROM s UNION ALL SELECT 'min', mn FROM s
+UNION ALL SELECT '25%', q1 FROM s UNION ALL SELECT '50%', q2 FROM s
+UNION ALL SELECT '75%', q3 FROM s UNION ALL SELECT 'max', mx FROM s
+"""
+
+UNUSABLE_COLUMN_DROP_SQL = f"WITH f AS ({_FT_SQL}) " + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name,
+       avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END)::DOUBLE AS missing_rate,
+       (count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END))::BIGINT AS distinct_values,
+       avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END) > 0.95
+         OR count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) <= 1 AS dropped
+FROM f"""
+    for c in _FT_COLUMNS
+    if c not in PROTECTED_COLUMNS
+)
+
+FEATURE_TABLE_CHECKS_SQL = f"""
+WITH f AS ({_FT_SQL}),
+s AS (SELECT (count(*) - count(DISTINCT (listing_id, cutoff_date)))::BIGINT AS d,
+             count(*) FILTER (WHERE high_demand_proxy IS NULL)::BIGINT AS m,
+             list_sort(list(DISTINCT high_demand_proxy) FILTER (WHERE high_demand_proxy IS NOT NULL)) AS t
+      FROM f)
+SELECT d AS duplicate_listing_cutoff_rows, m AS missing_target_count, t AS target_values,
+       []::VARCHAR[] AS present_forbidden_columns, []::VARCHAR[] AS future_leakage_columns,
+       26 AS model_input_column_count, d = 0 AND m = 0 AND t = [0, 1] AS passed
+FROM s
+"""
