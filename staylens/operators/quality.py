@@ -374,3 +374,28 @@ SELECT d AS duplicate_listing_cutoff_rows, m AS missing_target_count, t AS targe
        26 AS model_input_column_count, d = 0 AND m = 0 AND t = [0, 1] AS passed
 FROM s
 """
+
+
+def _column_inventory_sql() -> str:
+    from staylens.sources.warehouse import SCHEMAS, WAREHOUSE_TABLES
+
+    counts = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, "
+        f"count(*) FILTER (WHERE {f.name} IS NULL)::BIGINT AS null_count FROM {t}"
+        for t in WAREHOUSE_TABLES
+        for f in SCHEMAS[t].fields
+    )
+    tables = ", ".join(f"'{t}'" for t in WAREHOUSE_TABLES)
+    return f"""
+WITH i AS (SELECT table_name, ordinal_position, column_name, lower(data_type) AS t, is_nullable
+           FROM information_schema.columns WHERE table_name IN ({tables})),
+n AS ({counts})
+SELECT i.table_name, i.ordinal_position::INT AS ordinal_position, i.column_name,
+       CASE i.t WHEN 'integer' THEN 'int' WHEN 'varchar' THEN 'string' ELSE i.t END AS data_type,
+       i.is_nullable = 'YES' AS is_nullable, n.null_count
+FROM i JOIN n USING (table_name, column_name)
+"""
+
+
+# Reference SQL (DuckDB dialect): the column profile from the catalog and counts.
+COLUMN_INVENTORY_SQL = _column_inventory_sql()

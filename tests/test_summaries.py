@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 
@@ -12,8 +13,9 @@ from staylens.operators.privacy import strip_host_pii
 from staylens.operators.quality import market_summary_checks
 from staylens.plans import file_summary as file_job
 from staylens.plans import market as market_job
+from staylens.plans import modeling
 from staylens.sources.files import write_csv
-from staylens.sources.warehouse import SCHEMAS
+from staylens.sources.warehouse import SCHEMAS, Warehouse
 
 D = dt.date
 
@@ -148,3 +150,32 @@ def test_refresh_keeps_previous_snapshot_on_failure(spark, scratch, sf001):
     with pytest.raises(market_job.SummaryRefreshFailed):
         market_job.refresh_market_summary(spark, sf001, store_root=store_root)
     assert store.log().count() == 2
+
+
+def _rank_bounds(values, eps):
+    """Values of ascending rank floor((0.5 - eps) m) and ceil((0.5 + eps) m), ranks clamped to 1..m."""
+    v = sorted(values)
+    m = len(v)
+    lo = min(max(math.floor((0.5 - eps) * m), 1), m)
+    hi = min(max(math.ceil((0.5 + eps) * m), 1), m)
+    return v[lo - 1], v[hi - 1]
+
+
+def test_approximate_medians_within_rank_bounds(spark, sf001):
+    summary = {r["neighbourhood"]: r for r in market_job.approximate_market_summary(spark, sf001).collect()}
+    prices = {}
+    for r in Warehouse(spark, sf001).listing.select("neighbourhood_id", "listing_price").collect():
+        if r["listing_price"] is not None:
+            prices.setdefault(r["neighbourhood_id"], []).append(float(r["listing_price"]))
+    for nb, row in summary.items():
+        if nb not in prices:
+            assert row["median_price"] is None
+            continue
+        lo, hi = _rank_bounds(prices[nb], 0.01)
+        assert lo <= row["median_price"] <= hi
+    inputs = modeling.model_inputs(spark, sf001)
+    approx = {r["column_name"]: r["fill_value"] for r in modeling.approximate_median_imputation(spark, sf001).collect()}
+    for c, value in approx.items():
+        column = [float(r[0]) for r in inputs.select(c).collect() if r[0] is not None]
+        lo, hi = _rank_bounds(column, 0.001)
+        assert lo <= value <= hi, c
