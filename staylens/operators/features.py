@@ -283,6 +283,9 @@ def label_distribution(labels: DataFrame, label: str = "high_demand_proxy") -> D
     )
 
 
+# Per-host rows are broadcast to the listing join up to this many hosts.
+HOST_BROADCAST_ROWS = 1_000_000
+
 STATIC_COLUMNS = [
     "room_type",
     "property_type",
@@ -340,8 +343,12 @@ def static_listing_features(listing: DataFrame, host: DataFrame, neighbourhood:
         to_boolean("instant_bookable", types.get("instant_bookable")).alias("instant_bookable"),
     )
     # One row per host that has listings: its listing count and superhost flag.
-    hosts = host_listing_counts(listing.select("host_id")).join(
-        host.select("host_id", "is_superhost"), "host_id", "left"
+    # One host may own a large share of listings; broadcasting the per-host
+    # rows (after a size check) keeps that host's listings from meeting in one
+    # join task. Beyond the limit adaptive execution splits skewed partitions.
+    hosts = broadcast_if_small(
+        host_listing_counts(listing.select("host_id")).join(host.select("host_id", "is_superhost"), "host_id", "left"),
+        HOST_BROADCAST_ROWS,
     )
     names = broadcast_if_small(
         neighbourhood.select("neighbourhood_id", F.col("name").alias("neighbourhood_name"))
