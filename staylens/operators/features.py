@@ -413,9 +413,6 @@ def assemble_features(
     return filled.select(*FEATURE_COLUMNS)
 
 
-def drop_key(df: DataFrame, key: str = "cutoff_date") -> DataFrame:
-    return df.drop(key)
-
 
 # Reference SQL (DuckDB dialect) for the feature queries at their defaults,
 # over tables registered under their own names. The fact features are written

@@ -227,19 +227,6 @@ def model_input_columns(columns: list[str]) -> list[str]:
     return [c for c in columns if c not in excluded]
 
 
-_CHECKS_SCHEMA = T.StructType(
-    [
-        T.StructField("duplicate_listing_cutoff_rows", T.LongType()),
-        T.StructField("missing_target_count", T.LongType()),
-        T.StructField("target_values", T.ArrayType(T.IntegerType())),
-        T.StructField("present_forbidden_columns", T.ArrayType(T.StringType())),
-        T.StructField("future_leakage_columns", T.ArrayType(T.StringType())),
-        T.StructField("model_input_column_count", T.IntegerType()),
-        T.StructField("passed", T.BooleanType()),
-    ]
-)
-
-
 def feature_table_checks(df: DataFrame) -> DataFrame:
     """Validate a pruned feature table in one aggregation plus schema checks.
 

@@ -22,9 +22,6 @@ THRESHOLD = 0.5
 POSITIVE = "high_demand_proxy"
 NEGATIVE = "not_high_demand_proxy"
 
-RESULT_COLUMNS = ["request_id", "record_index", "status", "reasons", "prediction", "prediction_label", "probability", "threshold"]
-
-
 def score_request_records(spark: SparkSession, root: str) -> DataFrame:
     """One row per record of each logged request body (re-sent requests kept)."""
     return rq.request_records(Warehouse(spark, root).score_request)

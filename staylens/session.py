@@ -8,6 +8,8 @@ import tempfile
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from staylens import __version__
+
 # Settings every job relies on: UTC calendar days, adaptive execution (runtime
 # re-planning of join strategies, skew splitting and partition coalescing) and
 # ANSI arithmetic, under which the operators use try_cast / try_divide.
@@ -78,8 +80,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared folder for one job's outputs."""
-    return "/".join([shared_dir(spark), "staylens", *parts])
+    """A path below the shared folder for one job's outputs.
+
+    Paths include the package version, so outputs written by an older
+    release (different columns, other stream state) are never reused.
+    """
+    return "/".join([shared_dir(spark), "staylens", __version__, *parts])
 
 
 def source_key(spark: SparkSession, root: str, names: tuple[str, ...] | list[str], extra: str = "") -> str:
