@@ -172,3 +172,36 @@ def test_experiment_suite_laws(spark, sf001, scratch):
     assert chosen["run_name"] not in ("v0_leaky_logistic_regression", "v1_dummy_baseline")
     table = runs.run_table(store.runs, store.metrics, store.tags)
     assert runs.resolve_serving_runs(table).first()["resolved_by"] == "tagged"
+
+
+def test_fitted_statistics_ignore_test_rows(spark, sf001):
+    inputs = modeling.model_inputs(spark, sf001)
+
+    def fitted(df):
+        train = stratified_split(df).where(F.col("split") == "train").drop("split")
+        return preprocess.fit_preprocessor(train)
+
+    test_ids = stratified_split(inputs).where(F.col("split") == "test").select("listing_id", F.lit(True).alias("_t"))
+    marked = inputs.join(test_ids, "listing_id", "left")
+    # Test rows changed beyond recognition (keys and labels kept) must not move any fitted value.
+    changed = {"accommodates": F.lit(10_000), "room_type": F.lit("Castle"), "listing_price": F.lit(1e9)}
+    noisy = marked.select(
+        *[F.when(F.col("_t"), changed[c]).otherwise(F.col(c)).alias(c) if c in changed else F.col(c) for c in inputs.columns]
+    )
+    assert noisy.where(F.col("room_type") == "Castle").count() == test_ids.count()
+    assert fitted(noisy).to_json() == fitted(inputs).to_json()
+
+
+def test_saved_model_scores_like_the_fitted_one(spark, sf001, scratch):
+    store = experiments.experiment_store(spark, sf001, f"{scratch}/runs")
+    experiments.run_experiment_suite(
+        spark, sf001, specs=[experiments.RunSpec("v2_clean_logistic_regression", "logistic")], store_root=f"{scratch}/runs"
+    )
+    run = store.runs.first()
+    model, pre, threshold = experiments.load_model(store, run["run_id"])
+    design = modeling.model_inputs(spark, sf001)
+    again = models.fit_logistic(pre.transform(stratified_split(design).where("split = 'train'").drop("split")))
+    a = {r["listing_id"]: r["score"] for r in models.score(model, pre.transform(design)).collect()}
+    b = {r["listing_id"]: r["score"] for r in models.score(again, pre.transform(design)).collect()}
+    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
+    assert threshold == 0.5
