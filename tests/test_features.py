@@ -174,3 +174,23 @@ def test_copies_per_row():
     daily = [C - dt.timedelta(days=i) for i in range(30)]
     assert copies_per_row(weekly, 120) == 5 and copies_per_row(daily, 120) == 30
     assert copies_per_row([C, C - dt.timedelta(days=200)], 120) == 1
+
+
+def test_feature_table_fills_and_drops(spark):
+    listing = spark.createDataFrame(
+        [(lid, 5, 1, "Entire home", "Loft", 2, 1.0, 1.0, "1 bath", None, 2, 30, True, None) for lid in (1, 2, 3)],
+        SCHEMAS["listing"],
+    )
+    host = spark.createDataFrame([(5, "made-up digest", True)], SCHEMAS["host"])
+    nbh = spark.createDataFrame([(1, "Old Mill")], SCHEMAS["neighbourhood"])
+    rows = [(1, days(-3), True, 1), (1, days(3), False, 1),  # history and future
+            (2, days(-3), True, 1),  # no future rows: dropped
+            (3, days(3), True, 1)]  # no history rows: dropped
+    review = spark.createDataFrame([(1, 2, days(-1), 7, "x", 10)], SCHEMAS["review"])
+    out = f.feature_table(listing, host, nbh, cal(spark, rows), review, [C]).collect()
+    assert [r["listing_id"] for r in out] == [1]
+    row = out[0]
+    assert row["total_reviews_before_cutoff"] == 0 and row["unique_reviewers_before_cutoff"] == 0
+    assert row["days_since_last_review"] == 90 and row["avg_comment_len_before_cutoff"] is None
+    assert row["max_comment_len_before_cutoff"] is None and row["host_listing_count"] == 3
+    assert row["neighbourhood_name"] == "Old Mill" and row["bathrooms"] == 1.0 and row["dataset_version"] == "v1"

@@ -179,3 +179,10 @@ def test_approximate_medians_within_rank_bounds(spark, sf001):
         column = [float(r[0]) for r in inputs.select(c).collect() if r[0] is not None]
         lo, hi = _rank_bounds(column, 0.001)
         assert lo <= value <= hi, c
+
+
+def test_null_average_price_passes_the_file_checks(spark):
+    raw = frame(spark, "raw_listings", [raw_row(1, "A", None)])
+    summary = fs.segment_summary(raw, frame(spark, "neighbourhood_segment", []))
+    checks = {r["check_name"]: r["passed"] for r in fs.file_summary_checks(spark, summary).collect()}
+    assert all(checks.values())
