@@ -12,7 +12,7 @@ from staylens.operators.file_summary import (
     segment_summary,
 )
 from staylens.operators.privacy import strip_host_pii
-from staylens.session import job_dir
+from staylens.session import job_dir, source_key
 from staylens.sources.files import read_checked, read_raw_listings, read_segments, write_csv
 from staylens.sources.warehouse import table_path
 
@@ -64,7 +64,8 @@ def neighbourhood_file_summary(spark: SparkSession, root: str) -> DataFrame:
         spark,
         table_path(root, "raw_listings"),
         table_path(root, "neighbourhood_segment"),
-        job_dir(spark, "file_summary", "neighbourhood_summary.csv"),
+        job_dir(spark, "file_summary", source_key(spark, root, ["raw_listings", "neighbourhood_segment"]),
+                "neighbourhood_summary.csv"),
     )
 
 
