@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.cleaning import parse_bathrooms
 from staylens.operators import features as ops
-from staylens.operators import privacy
+from staylens.operators import portfolio, privacy
 from staylens.operators.backfill import feature_table_at
 from staylens.session import job_dir, source_key
 from staylens.sources.warehouse import Warehouse
@@ -210,3 +210,9 @@ def table_preview(spark: SparkSession, root: str, n: int = 10, order_by: Sequenc
     if order_by:
         return listing.orderBy(*order_by).limit(n)
     return listing.limit(n)
+
+
+def host_portfolio_summary(spark: SparkSession, root: str, salt: str = SALT, as_of=dt.date(2026, 8, 31)) -> DataFrame:
+    """Per pseudonymous host: listings, neighbourhoods, superhost flag and mean availability."""
+    w = Warehouse(spark, root)
+    return portfolio.host_portfolio_summary(w.listing, w.host, w.calendar_day, salt, as_of)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens.operators import metrics
 from staylens.operators import models as mops
+from staylens.operators import portfolio
 from staylens.operators import preprocess as pops
 from staylens.operators.split import stratified_split as split_rows
 from staylens.plans.feature_build import published_features
@@ -143,3 +144,8 @@ def classification_report(spark: SparkSession, root: str, threshold: float = 0.5
 def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Binary metrics of the stand-in scores at 0.30, 0.40, 0.50 and 0.60."""
     return metrics.threshold_sweep(_stand_in(spark, root))
+
+
+def neighbourhood_demand_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of high-demand listings per neighbourhood in the published dataset."""
+    return portfolio.neighbourhood_demand_share(published_features(spark, root))
