@@ -92,3 +92,52 @@ SELECT sha256('pepper-01_' || CAST(p.host_id AS VARCHAR)) AS host_key, p.listing
        h.is_superhost, p.mean_availability_365_rate, p.mean_availability_30_rate
 FROM p LEFT JOIN host h ON h.host_id = p.host_id
 """
+
+
+def neighbourhood_price_bands(listing: DataFrame) -> DataFrame:
+    """Per neighbourhood id: listings, priced listings and their share, and the
+    interpolated quartiles of listing price (exact; one counter per distinct
+    price and neighbourhood, merged map-side)."""
+    price = F.col("listing_price").cast("double")
+    q = F.percentile(price, [0.25, 0.5, 0.75])
+    return (
+        listing.groupBy(F.col("neighbourhood_id").alias("neighbourhood"))
+        .agg(F.count(F.lit(1)).alias("listings"), F.count(price).alias("priced_listings"), q.alias("q"))
+        .select(
+            "neighbourhood",
+            "listings",
+            "priced_listings",
+            (F.col("priced_listings") / F.col("listings")).alias("priced_share"),
+            F.col("q")[0].alias("price_p25"),
+            F.col("q")[1].alias("price_median"),
+            F.col("q")[2].alias("price_p75"),
+        )
+    )
+
+
+def listing_availability_trend(calendar: DataFrame) -> DataFrame:
+    """Per listing and calendar week (weeks start on Monday): rows and the
+    available share, NULL availability counting as unavailable. Repeated
+    feed rows count, as everywhere in the calendar features."""
+    week = F.date_trunc("week", F.col("date")).cast("date")
+    return calendar.groupBy("listing_id", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("calendar_rows"),
+        F.avg(F.when(F.col("available"), 1.0).otherwise(0.0)).alias("available_share"),
+    )
+
+
+NEIGHBOURHOOD_PRICE_BANDS_SQL = """
+SELECT neighbourhood_id AS neighbourhood, count(*)::BIGINT AS listings,
+       count(listing_price)::BIGINT AS priced_listings,
+       count(listing_price)::DOUBLE / count(*) AS priced_share,
+       quantile_cont(CAST(listing_price AS DOUBLE), 0.25) AS price_p25,
+       quantile_cont(CAST(listing_price AS DOUBLE), 0.5) AS price_median,
+       quantile_cont(CAST(listing_price AS DOUBLE), 0.75) AS price_p75
+FROM listing GROUP BY neighbourhood_id
+"""
+
+LISTING_AVAILABILITY_TREND_SQL = """
+SELECT listing_id, CAST(date_trunc('week', date) AS DATE) AS week_start, count(*)::BIGINT AS calendar_rows,
+       avg(CASE WHEN available THEN 1.0 ELSE 0.0 END)::DOUBLE AS available_share
+FROM calendar_day GROUP BY listing_id, CAST(date_trunc('week', date) AS DATE)
+"""

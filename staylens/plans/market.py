@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import market as ops
+from staylens.operators import portfolio
 from staylens.operators.quality import market_summary_checks
 from staylens.session import job_dir, source_key
 from staylens.sources.summary_store import SnapshotStore
@@ -131,3 +132,13 @@ def stored_summary(spark: SparkSession, root: str, as_of=ops.DEFAULT_AS_OF, stor
 def dashboard_feed(spark: SparkSession, root: str, as_of=ops.DEFAULT_AS_OF) -> DataFrame:
     """The dashboard's rows: the stored summary without minimum nights, largest first."""
     return ops.dashboard_view(stored_summary(spark, root, as_of))
+
+
+def neighbourhood_price_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Listing price quartiles and the priced share per neighbourhood."""
+    return portfolio.neighbourhood_price_bands(Warehouse(spark, root).listing)
+
+
+def listing_availability_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly available share per listing over the whole calendar."""
+    return portfolio.listing_availability_trend(Warehouse(spark, root).calendar_day)
