@@ -386,3 +386,30 @@ FROM i JOIN n USING (table_name, column_name)
 
 # Reference SQL (DuckDB dialect): the column profile from the catalog and counts.
 COLUMN_INVENTORY_SQL = _column_inventory_sql()
+
+
+def _refresh_checks_sql() -> str:
+    from staylens.operators.market import MARKET_SUMMARY_SQL
+
+    def bad_rate(c: str) -> str:
+        return f"{c} IS NULL OR {c} < 0 OR {c} > 1"
+
+    return f"""
+WITH s AS ({MARKET_SUMMARY_SQL}),
+c AS (SELECT count(*) AS rc,
+             count(*) FILTER (WHERE neighbourhood IS NULL) AS nn,
+             count(*) FILTER (WHERE avg_price IS NULL OR avg_price < 0) AS bp,
+             count(*) FILTER (WHERE {bad_rate('availability_30_rate')} OR {bad_rate('availability_365_rate')}) AS ba
+      FROM s)
+SELECT rc::BIGINT AS row_count, nn::BIGINT AS null_neighbourhoods, bp::BIGINT AS bad_prices,
+       ba::BIGINT AS bad_availability, rc > 0 AND nn = 0 AND bp = 0 AND ba = 0 AS passed,
+       list_filter([CASE WHEN rc <= 0 THEN 'row_count_gt_0' END,
+                    CASE WHEN nn <> 0 THEN 'null_neighbourhoods_eq_0' END,
+                    CASE WHEN bp <> 0 THEN 'bad_prices_eq_0' END,
+                    CASE WHEN ba <> 0 THEN 'bad_availability_eq_0' END], lambda x: x IS NOT NULL) AS failed_checks
+FROM c
+"""
+
+
+# Reference SQL (DuckDB dialect): the check row of a refreshed summary at the default as_of.
+MARKET_SUMMARY_REFRESH_SQL = _refresh_checks_sql()

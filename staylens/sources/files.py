@@ -57,12 +57,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, checked through the cluster's file system."""
-    try:
-        spark.read.format("binaryFile").option("pathGlobFilter", "_*").load(path)
-        return True
-    except AnalysisException as exc:
-        if _not_found(exc):
-            return False
-        raise
+# Reference SQL (DuckDB dialect): the raw export exactly as stored.
+LISTING_FILE_READ_SQL = """
+SELECT listing_id, neighbourhood, price, minimum_nights, availability_365, number_of_reviews, host_id, host_name
+FROM raw_listings
+"""
