@@ -414,7 +414,7 @@ def assemble_features(
 
 
 
-# Reference SQL (DuckDB dialect) for the feature queries at their defaults,
+# Equivalent SQL (DuckDB dialect) for the feature queries at their defaults,
 # over tables registered under their own names. The fact features are written
 # once over a table of cutoff dates, so the single-cutoff and backfill forms
 # share the same text.

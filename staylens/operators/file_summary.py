@@ -101,7 +101,7 @@ def raise_on_first_failure(checks: DataFrame) -> None:
         raise SummaryCheckFailed(f"file summary check failed: {failed[0]}")
 
 
-# Reference SQL (DuckDB dialect): the file summary before writing.
+# Equivalent SQL (DuckDB dialect): the file summary before writing.
 NEIGHBOURHOOD_FILE_SUMMARY_SQL = """
 WITH s AS (
   SELECT neighbourhood,

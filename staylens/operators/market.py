@@ -221,7 +221,7 @@ def neighbourhood_stats(raw_listings: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the summaries at the default as_of, over
+# Equivalent SQL (DuckDB dialect) for the summaries at the default as_of, over
 # tables registered under their own names.
 CALENDAR_RECENT_30_SQL = """
 SELECT listing_id,

@@ -64,7 +64,7 @@ def host_portfolio_summary(listing: DataFrame, host: DataFrame, calendar: DataFr
     )
 
 
-# Reference SQL (DuckDB dialect) at the defaults (salt 'pepper-01', as_of 2026-08-31).
+# Equivalent SQL (DuckDB dialect) at the defaults (salt 'pepper-01', as_of 2026-08-31).
 NEIGHBOURHOOD_DEMAND_SHARE_SQL = f"""
 SELECT neighbourhood_name, cutoff_date, count(*)::BIGINT AS labelled_listings,
        count(*) FILTER (WHERE high_demand_proxy = 1)::BIGINT AS high_demand_listings,

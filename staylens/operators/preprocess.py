@@ -182,7 +182,7 @@ def fit_preprocessor(train: DataFrame, inputs: Sequence[str] | None = None, appr
 
 
 
-# Reference SQL (DuckDB dialect) for input selection and the fitted
+# Equivalent SQL (DuckDB dialect) for input selection and the fitted
 # preprocessing over all published feature rows.
 _NUMERIC_INPUTS = [
     "accommodates", "bedrooms", "beds", "bathrooms", "listing_price", "minimum_nights", "maximum_nights",

@@ -77,7 +77,7 @@ def apply_pii_policy(listing: DataFrame) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB dialect) with the test salt 'pepper-01'.
+# Equivalent SQL (DuckDB dialect) with the test salt 'pepper-01'.
 HOST_PSEUDONYMS_SQL = """
 SELECT host_id, sha256('pepper-01_' || CAST(host_id AS VARCHAR)) AS host_key FROM host
 """

@@ -275,7 +275,7 @@ def feature_table_checks(df: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the source audits.
+# Equivalent SQL (DuckDB dialect) for the source audits.
 TABLE_ROW_COUNTS_SQL = """
 SELECT * FROM (
   SELECT 'calendar_day' AS table_name, count(*)::BIGINT AS row_count FROM calendar_day
@@ -304,7 +304,7 @@ FROM review
 
 
 
-# Reference SQL (DuckDB dialect) for the checks and profiles of the published
+# Equivalent SQL (DuckDB dialect) for the checks and profiles of the published
 # feature rows (at these tables no column is pruned, so they equal the
 # feature table).
 _FT_SQL, _FT_COLUMNS = FEATURE_TABLE_SQL, FEATURE_COLUMNS
@@ -384,7 +384,7 @@ FROM i JOIN n USING (table_name, column_name)
 """
 
 
-# Reference SQL (DuckDB dialect): the column profile from the catalog and counts.
+# Equivalent SQL (DuckDB dialect): the column profile from the catalog and counts.
 COLUMN_INVENTORY_SQL = _column_inventory_sql()
 
 
@@ -411,5 +411,5 @@ FROM c
 """
 
 
-# Reference SQL (DuckDB dialect): the check row of a refreshed summary at the default as_of.
+# Equivalent SQL (DuckDB dialect): the check row of a refreshed summary at the default as_of.
 MARKET_SUMMARY_REFRESH_SQL = _refresh_checks_sql()

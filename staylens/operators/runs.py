@@ -123,7 +123,7 @@ def resolve_serving_runs(table: DataFrame, run_id: str | None = None) -> DataFra
     )
 
 
-# Reference SQL (DuckDB dialect) for the run-store queries over the stored tables.
+# Equivalent SQL (DuckDB dialect) for the run-store queries over the stored tables.
 _RUN_TABLE_SQL = """
 WITH lm AS (
   SELECT run_id, key, arg_max(value, (logged_at, value)) AS value FROM run_metric GROUP BY run_id, key

@@ -218,5 +218,5 @@ def host_portfolio_summary(spark: SparkSession, root: str, salt: str = SALT, as_
     return portfolio.host_portfolio_summary(w.listing, w.host, w.calendar_day, salt, as_of)
 
 
-# Reference SQL (DuckDB dialect): the columns the feature job pulls from listing.
+# Equivalent SQL (DuckDB dialect): the columns the feature job pulls from listing.
 WAREHOUSE_COLUMN_EXTRACT_SQL = "SELECT " + ", ".join(EXTRACT_COLUMNS) + " FROM listing"

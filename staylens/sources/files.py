@@ -57,7 +57,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-# Reference SQL (DuckDB dialect): the raw export exactly as stored.
+# Equivalent SQL (DuckDB dialect): the raw export exactly as stored.
 LISTING_FILE_READ_SQL = """
 SELECT listing_id, neighbourhood, price, minimum_nights, availability_365, number_of_reviews, host_id, host_name
 FROM raw_listings

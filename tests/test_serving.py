@@ -1,4 +1,4 @@
-"""Laws of the scoring, audit and extract queries that have no reference SQL."""
+"""Laws of the scoring, audit and extract queries that have no equivalent SQL."""
 
 from __future__ import annotations
 
