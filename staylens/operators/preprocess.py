@@ -229,3 +229,36 @@ ONE_HOT_ENCODING_SQL = f"WITH {_INPUTS} " + " UNION ALL ".join(
 FROM (SELECT DISTINCT {c} AS v FROM m WHERE {c} IS NOT NULL)"""
     for c in TEXT_INPUTS
 )
+
+
+def _design_matrix_sql() -> str:
+    num = _NUMERIC_INPUTS
+    medians = ", ".join(f"median(CAST({c} AS DOUBLE)) AS {c}" for c in num)
+    filled = ", ".join(f"coalesce(CAST(m.{c} AS DOUBLE), med.{c}) AS {c}" for c in num)
+    stats = ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in num)
+    modes = ", ".join(
+        f"(SELECT {t} FROM m WHERE {t} IS NOT NULL GROUP BY {t} ORDER BY count(*) DESC, {t} LIMIT 1) AS {t}"
+        for t in TEXT_INPUTS
+    )
+    cats = ", ".join(f"(SELECT list_sort(list(DISTINCT {t})) FROM m WHERE {t} IS NOT NULL) AS {t}" for t in TEXT_INPUTS)
+    scaled = ", ".join(
+        f"(({c} - m_{c}) / CASE WHEN s_{c} = 0 THEN 1.0 ELSE s_{c} END)::DOUBLE" for c in num
+    )
+    blocks = ", ".join(
+        f"list_transform(cats.{t}, lambda v: (CASE WHEN coalesce(f.{t}, modes.{t}) = v THEN 1.0 ELSE 0.0 END)::DOUBLE)"
+        for t in TEXT_INPUTS
+    )
+    return f"""
+WITH m AS ({MODEL_INPUT_SELECTION_SQL}),
+med AS (SELECT {medians} FROM m),
+f AS (SELECT m.listing_id, m.high_demand_proxy, {filled}, {", ".join(f"m.{t}" for t in TEXT_INPUTS)} FROM m, med),
+st AS (SELECT {stats} FROM f),
+modes AS (SELECT {modes}),
+cats AS (SELECT {cats})
+SELECT f.listing_id, f.high_demand_proxy, list_concat([{scaled}], {blocks}) AS features
+FROM f, st, modes, cats
+"""
+
+
+# Equivalent SQL (DuckDB dialect): the design row of every published feature row.
+DESIGN_MATRIX_SQL = _design_matrix_sql()
