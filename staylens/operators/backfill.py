@@ -53,17 +53,48 @@ def _cuts(cutoffs: Sequence) -> list[dt.date]:
     return sorted({_d(c) for c in cutoffs})
 
 
-def _probes(spans: DataFrame, cutoffs: list[dt.date], overlaps, offsets: dict[str, int]) -> DataFrame:
-    """One probe row per (listing, overlapping cutoff, role) at day c + offset."""
-    arr = F.array(*[F.lit(c) for c in cutoffs])
-    per_listing = spans.select("listing_id", F.explode(F.filter(arr, overlaps)).alias("cutoff_date"))
-    roles = F.array(*[F.struct(F.lit(r).alias("role"), F.lit(o).alias("offset")) for r, o in offsets.items()])
-    return per_listing.select("listing_id", "cutoff_date", F.explode(roles).alias("p")).select(
-        "listing_id",
-        "cutoff_date",
-        F.col("p.role").alias("role"),
-        F.date_add(F.col("cutoff_date"), F.col("p.offset")).alias("day"),
+def _probe_totals(
+    facts: DataFrame,
+    sums: Sequence[str],
+    maxes: Sequence[tuple[str, str]],
+    cutoffs: list[dt.date],
+    overlaps,
+    offsets: dict[str, int],
+) -> DataFrame:
+    """Running totals of ``facts`` (listing_id, day, ...) read at probe days.
+
+    Each listing's span comes from a window over its own rolled-up days, and
+    its probes (one per overlapping cutoff and role, at day c + offset) are
+    emitted next to its first day, so probes join the timeline without a
+    second scan or shuffle: both windows and the final grouping share the
+    partitioning by listing_id. ``maxes`` are (column, type) pairs of running
+    maxima.
+    """
+    per_listing = Window.partitionBy("listing_id")
+    spanned = facts.withColumn("_lo", F.min("day").over(per_listing)).withColumn("_hi", F.max("day").over(per_listing))
+    empty_max = [F.lit(None).cast(t).alias(c) for c, t in maxes]
+
+    def probe_rows(c: Column) -> Column:
+        return F.array(
+            *[
+                F.struct(
+                    c.alias("cutoff_date"), F.lit(role).alias("role"), F.date_add(c, offset).alias("day"),
+                    F.lit(1).alias("is_probe"), *[_zero().alias(v) for v in sums], *empty_max,
+                )
+                for role, offset in offsets.items()
+            ]
+        )
+
+    this_row = F.struct(
+        F.lit(None).cast("date").alias("cutoff_date"), F.lit(None).cast("string").alias("role"), F.col("day"),
+        F.lit(0).alias("is_probe"), *[F.col(v).cast("long").alias(v) for v in sums],
+        *[F.col(c).cast(t).alias(c) for c, t in maxes],
     )
+    cuts = F.array(*[F.lit(c) for c in cutoffs])
+    probes = F.flatten(F.transform(F.filter(cuts, overlaps), probe_rows))
+    rows = F.when(F.col("day") == F.col("_lo"), F.concat(F.array(this_row), probes)).otherwise(F.array(this_row))
+    timeline = spanned.select("listing_id", F.explode(rows).alias("r")).select("listing_id", "r.*")
+    return _running(timeline, sums, [c for c, _ in maxes])
 
 
 def _running(timeline: DataFrame, sums: Sequence[str], maxes: Sequence[str] = ()) -> DataFrame:
@@ -109,20 +140,12 @@ def calendar_labels_and_windows_at(
         )
     )
     values = ["n", "av", "smin", "nmin", "smax", "nmax"]
-    spans = daily.groupBy("listing_id").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
 
     def overlaps(c: Column) -> Column:
-        return (F.date_sub(c, past) <= F.col("hi")) & (F.date_add(c, future) >= F.col("lo"))
-
-    probes = _probes(spans, cuts, overlaps, {"h": -past - 1, "r": -recent, "c": 0, "f": future})
-    timeline = daily.select(
-        "listing_id", F.lit(None).cast("date").alias("cutoff_date"), F.lit(None).cast("string").alias("role"),
-        "day", F.lit(0).alias("is_probe"), *values,
-    ).unionByName(
-        probes.select("listing_id", "cutoff_date", "role", "day", F.lit(1).alias("is_probe"),
-                      *[_zero().alias(v) for v in values])
-    )
-    at = _running(timeline, values).groupBy("listing_id", "cutoff_date").agg(
+        return (F.date_sub(c, past) <= F.col("_hi")) & (F.date_add(c, future) >= F.col("_lo"))
+
+    totals = _probe_totals(daily, values, [], cuts, overlaps, {"h": -past - 1, "r": -recent, "c": 0, "f": future})
+    at = totals.groupBy("listing_id", "cutoff_date").agg(
         *[_at(r, v).alias(f"{r}_{v}") for r in ("h", "r", "c", "f") for v in values]
     )
 
@@ -164,6 +187,9 @@ def review_features_at(review: DataFrame, cutoffs: Sequence) -> DataFrame:
 
     Distinct reviewers are counted on the day each (listing, reviewer) pair
     first appears, so the running total at c is the distinct count up to c.
+    The review table is read twice (daily totals and first-seen reviewers,
+    each partially aggregated before its shuffle) rather than shuffling every
+    review row to rank a reviewer's visits.
     """
     cuts = _cuts(cutoffs)
     rows = review.where(F.col("review_date") <= F.lit(cuts[-1])).select(
@@ -188,20 +214,15 @@ def review_features_at(review: DataFrame, cutoffs: Sequence) -> DataFrame:
             F.count(F.lit(1)).alias("new"),
         )
     )
-    facts = daily.unionByName(first_seen)
-    spans = facts.groupBy("listing_id").agg(F.min("day").alias("lo"))
-    probes = _probes(spans, cuts, lambda c: c >= F.col("lo"), {"c": 0})
-    sums, maxes = ["n", "slen", "nlen", "new"], ["mlen", "last"]
-    timeline = facts.select(
-        "listing_id", F.lit(None).cast("date").alias("cutoff_date"), F.lit(None).cast("string").alias("role"),
-        "day", F.lit(0).alias("is_probe"), *sums, *maxes,
-    ).unionByName(
-        probes.select(
-            "listing_id", "cutoff_date", "role", "day", F.lit(1).alias("is_probe"),
-            *[_zero().alias(v) for v in sums], F.lit(None).cast("int").alias("mlen"), F.lit(None).cast("date").alias("last"),
-        )
+    # One row per (listing, day): review totals and newly seen reviewers.
+    facts = daily.unionByName(first_seen).groupBy("listing_id", "day").agg(
+        F.sum("n").alias("n"), F.sum("slen").alias("slen"), F.sum("nlen").alias("nlen"), F.sum("new").alias("new"),
+        F.max("mlen").alias("mlen"), F.max("last").alias("last"),
+    )
+    at = _probe_totals(
+        facts, ["n", "slen", "nlen", "new"], [("mlen", "int"), ("last", "date")], cuts,
+        lambda c: c >= F.col("_lo"), {"c": 0},
     )
-    at = _running(timeline, sums, maxes)
     return at.select(
         "listing_id",
         "cutoff_date",
