@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.privacy import pseudonym
-from staylens.operators.features import FEATURE_TABLE_SQL
+from staylens.operators.features import FEATURE_TABLE_SQL, MULTI_CUTOFF_FEATURE_SQL
 from staylens.operators.market import calendar_listing_stats
 
 
@@ -141,3 +141,6 @@ SELECT listing_id, CAST(date_trunc('week', date) AS DATE) AS week_start, count(*
        avg(CASE WHEN available THEN 1.0 ELSE 0.0 END)::DOUBLE AS available_share
 FROM calendar_day GROUP BY listing_id, CAST(date_trunc('week', date) AS DATE)
 """
+
+# Equivalent SQL (DuckDB dialect): the demand share at the five default backfill cutoffs.
+NEIGHBOURHOOD_DEMAND_TREND_SQL = NEIGHBOURHOOD_DEMAND_SHARE_SQL.replace(FEATURE_TABLE_SQL, MULTI_CUTOFF_FEATURE_SQL)

@@ -220,3 +220,8 @@ def host_portfolio_summary(spark: SparkSession, root: str, salt: str = SALT, as_
 
 # Equivalent SQL (DuckDB dialect): the columns the feature job pulls from listing.
 WAREHOUSE_COLUMN_EXTRACT_SQL = "SELECT " + ", ".join(EXTRACT_COLUMNS) + " FROM listing"
+
+
+def neighbourhood_demand_trend(spark: SparkSession, root: str) -> DataFrame:
+    """High-demand share per neighbourhood at each of the default backfill cutoffs."""
+    return portfolio.neighbourhood_demand_share(multi_cutoff_feature_backfill(spark, root))
