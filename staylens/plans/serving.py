@@ -90,13 +90,14 @@ def run_batch_scoring(
     return spark.read.parquet(f"{out_root}/accepted").unionByName(spark.read.parquet(f"{out_root}/quarantine"))
 
 
-def _key(spark: SparkSession, root: str) -> str:
+def scoring_key(spark: SparkSession, root: str) -> str:
+    """Fingerprint of the tables a scoring job reads: warehouse, feature inputs and request log."""
     return source_key(spark, root, [*SOURCE_TABLES, "score_request"])
 
 
 def batch_request_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Score the logged requests with the serving model, quarantining rejects."""
-    return run_batch_scoring(spark, root, job_dir(spark, "request_scoring", _key(spark, root)))
+    return run_batch_scoring(spark, root, job_dir(spark, "request_scoring", scoring_key(spark, root)))
 
 
 def listing_demand_scores(spark: SparkSession, root: str, threshold: float = THRESHOLD) -> DataFrame:
@@ -114,6 +115,6 @@ def listing_demand_scores(spark: SparkSession, root: str, threshold: float = THR
     scored = predictions(model, pre, inputs, threshold).select(
         "listing_id", "cutoff_date", "prediction", "prediction_label", "probability", "threshold"
     )
-    out = job_dir(spark, "listing_scores", _key(spark, root))
+    out = job_dir(spark, "listing_scores", scoring_key(spark, root))
     scored.write.mode("overwrite").partitionBy("cutoff_date").parquet(out)
     return spark.read.parquet(out).select("listing_id", "prediction", "prediction_label", "probability", "threshold")
