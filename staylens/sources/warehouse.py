@@ -114,13 +114,17 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema.
+    """Read one stored table with its declared schema and column order.
 
-    A missing table raises ``FileNotFoundError`` naming the path.
+    The table may be a plain Parquet dataset or one partitioned by some of
+    its columns (for example the calendar by date); partition columns come
+    back in their declared position. A missing table raises
+    ``FileNotFoundError`` naming the path.
     """
     path = table_path(root, name)
+    schema = SCHEMAS[name]
     try:
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             raise FileNotFoundError(f"table {name!r} not found at {path}") from exc

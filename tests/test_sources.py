@@ -39,3 +39,25 @@ def test_declared_schema_keeps_values(spark, sf001):
         "bigint", "string", "double", "int", "int", "int", "bigint", "string"
     ]
     assert raw.count() == spark.read.parquet(f"{sf001}/raw_listings.parquet").count()
+
+
+def test_date_partitioned_calendar_prunes_and_round_trips(spark, sf001, scratch):
+    import contextlib
+    import io
+
+    from staylens.operators.market import calendar_listing_stats, calendar_recent
+    from staylens.sources.layout import write_calendar_by_date
+
+    original = read_table(spark, sf001, "calendar_day")
+    write_calendar_by_date(original, f"{scratch}/calendar_day.parquet", partitions=4)
+    stored = read_table(spark, scratch, "calendar_day")
+    assert stored.schema == original.schema
+    assert stored.exceptAll(original).count() == 0 and original.exceptAll(stored).count() == 0
+    recent = calendar_recent(stored)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        recent.explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(date" in buf.getvalue() and "2026-08-01" in buf.getvalue()
+    a = calendar_listing_stats(stored)
+    b = calendar_listing_stats(original)
+    assert a.exceptAll(b).count() == 0
