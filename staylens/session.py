@@ -49,8 +49,19 @@ def build_session(
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def _setting(spark: SparkSession, key: str) -> str | None:
+    sc = _context(spark)
+    if sc is not None:
+        return sc.getConf().get(key, None)
+    return spark.conf.get(key, None)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -61,22 +72,24 @@ def shared_dir(spark: SparkSession) -> str:
     setting is absent and the session is local (tests, a laptop), a fresh
     private folder is created and registered as the checkpoint folder.
     """
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = _context(spark)
+    configured = _setting(spark, "spark.checkpoint.dir")
     if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
+        if sc is not None and not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current.rstrip("/")
-    if not _is_local(spark):
+    master = _setting(spark, "spark.master") or ""
+    if sc is None or not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a shared folder "
             "(HDFS, S3, ABFS, ...) that every executor can reach"
         )
     folder = tempfile.mkdtemp(prefix="staylens-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:

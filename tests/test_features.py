@@ -194,3 +194,18 @@ def test_feature_table_fills_and_drops(spark):
     assert row["days_since_last_review"] == 90 and row["avg_comment_len_before_cutoff"] is None
     assert row["max_comment_len_before_cutoff"] is None and row["host_listing_count"] == 3
     assert row["neighbourhood_name"] == "Old Mill" and row["bathrooms"] == 1.0 and row["dataset_version"] == "v1"
+
+
+def test_coercion_of_text_inputs(spark):
+    rows = [(1, "3", " 2.5 ", "NaN", "12.50", "2", "30", "t"), (2, "x", "abc", "1", None, "1.5", "", "maybe"),
+            (3, None, None, None, "-3", "7", "9999", "FALSE")]
+    df = spark.createDataFrame(
+        rows,
+        "listing_id long, accommodates string, bedrooms string, beds string, listing_price string, "
+        "minimum_nights string, maximum_nights string, instant_bookable string",
+    )
+    out = {r["listing_id"]: r for r in f.coerce_listing_types(df).collect()}
+    assert (out[1]["accommodates"], out[1]["bedrooms"], out[1]["beds"], out[1]["listing_price"]) == (3, 2.5, None, 12.5)
+    assert out[1]["instant_bookable"] is True and out[3]["instant_bookable"] is False
+    assert (out[2]["accommodates"], out[2]["bedrooms"], out[2]["instant_bookable"], out[2]["maximum_nights"]) == (None, None, None, None)
+    assert out[2]["minimum_nights"] is None and out[3]["listing_price"] == -3.0 and out[3]["maximum_nights"] == 9999
