@@ -36,7 +36,7 @@ from staylens.operators.features import (
     RECENT_DAYS,
     REVIEW_FEATURE_COLUMNS,
     THRESHOLD,
-    _d,
+    as_date,
     assemble_features,
     calendar_labels_and_windows,
     review_features,
@@ -50,7 +50,7 @@ def _zero() -> Column:
 
 
 def _cuts(cutoffs: Sequence) -> list[dt.date]:
-    return sorted({_d(c) for c in cutoffs})
+    return sorted({as_date(c) for c in cutoffs})
 
 
 def _probe_totals(

@@ -36,7 +36,8 @@ class CutoffError(ValueError):
     """A cutoff's windows do not fit inside the calendar."""
 
 
-def _d(value) -> dt.date:
+def as_date(value) -> dt.date:
+    """A date from a date, datetime or ISO text."""
     if isinstance(value, dt.datetime):
         return value.date()
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
@@ -81,7 +82,7 @@ def check_cutoffs(
     cal_min, cal_max = ranges["calendar_min_date"], ranges["calendar_max_date"]
     out = []
     for c in cutoffs:
-        c = _d(c)
+        c = as_date(c)
         if c - dt.timedelta(days=past) < cal_min:
             raise CutoffError(f"cutoff {c}: history starts before the first calendar date {cal_min}")
         if c + dt.timedelta(days=future) > cal_max:
@@ -93,7 +94,7 @@ def check_cutoffs(
 
 
 def _cutoff_array(cutoffs: Sequence[dt.date]) -> Column:
-    return F.array(*[F.lit(_d(c)) for c in cutoffs])
+    return F.array(*[F.lit(as_date(c)) for c in cutoffs])
 
 
 def _expand_to_cutoffs(df: DataFrame, date_col: str, cutoffs: Sequence[dt.date], lo_days: int | None, hi_days: int, lo_inclusive: bool = True) -> DataFrame:
@@ -102,7 +103,7 @@ def _expand_to_cutoffs(df: DataFrame, date_col: str, cutoffs: Sequence[dt.date],
     ``lo_days`` None means no lower bound. The outer bounds over all cutoffs
     are applied first as literal filters.
     """
-    cutoffs = sorted(_d(c) for c in cutoffs)
+    cutoffs = sorted(as_date(c) for c in cutoffs)
     d = F.col(date_col)
     outer = d <= F.lit(cutoffs[-1] + dt.timedelta(days=hi_days))
     if lo_days is not None:

@@ -33,34 +33,36 @@ TARGET_RULE = {
 
 # Declared schema of the validation report document.
 VALIDATION_REPORT_SCHEMA = T.StructType(
-        [
-            T.StructField("duplicate_listing_cutoff_rows", T.LongType()),
-            T.StructField("missing_target_count", T.LongType()),
-            T.StructField("target_values", T.ArrayType(T.IntegerType())),
-            T.StructField("present_forbidden_columns", T.ArrayType(T.StringType())),
-            T.StructField("future_leakage_columns", T.ArrayType(T.StringType())),
-            T.StructField(
-                "missing_report",
-                T.ArrayType(T.StructType([T.StructField("column", T.StringType()), T.StructField("missing_rate", T.DoubleType())])),
+    [
+        T.StructField("duplicate_listing_cutoff_rows", T.LongType()),
+        T.StructField("missing_target_count", T.LongType()),
+        T.StructField("target_values", T.ArrayType(T.IntegerType())),
+        T.StructField("present_forbidden_columns", T.ArrayType(T.StringType())),
+        T.StructField("future_leakage_columns", T.ArrayType(T.StringType())),
+        T.StructField(
+            "missing_report",
+            T.ArrayType(
+                T.StructType([T.StructField("column", T.StringType()), T.StructField("missing_rate", T.DoubleType())])
             ),
-            T.StructField(
-                "label_distribution",
-                T.ArrayType(
-                    T.StructType(
-                        [
-                            T.StructField("high_demand_proxy", T.IntegerType()),
-                            T.StructField("count", T.LongType()),
-                            T.StructField("percentage", T.DoubleType()),
-                        ]
-                    )
-                ),
+        ),
+        T.StructField(
+            "label_distribution",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("high_demand_proxy", T.IntegerType()),
+                        T.StructField("count", T.LongType()),
+                        T.StructField("percentage", T.DoubleType()),
+                    ]
+                )
             ),
-            T.StructField(
-                "calendar_coverage_summary",
-                T.ArrayType(T.StructType([T.StructField("statistic", T.StringType()), T.StructField("value", T.DoubleType())])),
-            ),
-        ]
-    )
+        ),
+        T.StructField(
+            "calendar_coverage_summary",
+            T.ArrayType(T.StructType([T.StructField("statistic", T.StringType()), T.StructField("value", T.DoubleType())])),
+        ),
+    ]
+)
 
 
 class FeatureChecksFailed(ValueError):

@@ -40,7 +40,7 @@ def feature_cutoff_dates(spark: SparkSession, root: str, past: int = ops.PAST_DA
 
 
 def _cutoff(spark, root, cutoff):
-    return ops._d(cutoff) if cutoff is not None else cutoff_dates(spark, root)["cutoff_date"]
+    return ops.as_date(cutoff) if cutoff is not None else cutoff_dates(spark, root)["cutoff_date"]
 
 
 def review_features(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
