@@ -55,3 +55,14 @@ def test_backfill_scans_calendar_once(spark, sf001):
     )
     scans = [block for block in plan_text(df).split("\n\n") if "Scan parquet" in block and "calendar_day" in block]
     assert len(scans) == 1
+
+
+def test_broadcast_only_behind_a_size_check(spark):
+    from staylens.operators.joins import broadcast_if_small
+
+    small = spark.range(5)
+    large = spark.range(50)
+    assert broadcast_if_small(large, max_rows=10) is large
+    hinted = broadcast_if_small(small, max_rows=10)
+    assert hinted is not small
+    assert "BroadcastHashJoin" in plan_text(spark.range(100).join(hinted, "id"))
