@@ -65,3 +65,9 @@ def test_broadcast_only_behind_a_size_check(spark):
     hinted = broadcast_if_small(small, max_rows=10)
     assert hinted is not small
     assert "BroadcastHashJoin" in plan_text(spark.range(100).join(hinted, "id"))
+
+
+@pytest.mark.parametrize("job", [market.market_summary, features.feature_table], ids=lambda j: j.__name__)
+def test_calendar_is_scanned_once(spark, sf001, job):
+    scans = [b for b in plan_text(job(spark, sf001)).split("\n\n") if "Scan parquet" in b and "calendar_day" in b]
+    assert len(scans) == 1
