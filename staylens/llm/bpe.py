@@ -22,7 +22,7 @@ WORDS = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 SHORT_WORD = 200  # bytes; longer words are merged with a heap
-REMEMBERED = 400_000  # words whose ids a worker remembers
+REMEMBERED = 250_000  # words whose ids a worker remembers
 NEVER = 1 << 60
 
 
@@ -130,7 +130,7 @@ class Tokenizer:
         def encode(texts: pa.Array) -> pa.Array:
             return pa.array([pairs.value.encode(t or "") for t in texts.to_pylist()], pa.binary())
 
-        return encode(text)
+        return encode.asNondeterministic()(text)  # so that a plan that uses the ids twice encodes once
 
     def decode(self, ids: Column) -> Column:
         """Texts of packed token ids; null counts as no ids."""
