@@ -181,16 +181,15 @@ def baseline_summary(listing: DataFrame, calendar: DataFrame, review: DataFrame,
 def largest_first(summary: DataFrame) -> DataFrame:
     """Order a summary by listing count descending, then neighbourhood (NULL last).
 
-    A summary holds one row per neighbourhood, a number bounded by the city
-    map rather than by the data, so it is sorted in one partition instead of
-    paying for a sampled range-partitioning job.
+    The finished rows, one per neighbourhood, are moved to one partition and
+    sorted there; the aggregation before them keeps all its tasks.
     """
-    return summary.coalesce(1).orderBy(F.col("num_listings").desc(), F.col("neighbourhood").asc_nulls_last())
+    return summary.repartition(1).sortWithinPartitions(F.col("num_listings").desc(), F.col("neighbourhood").asc_nulls_last())
 
 
 def top_neighbourhoods(summary: DataFrame, k: int = 10) -> DataFrame:
     """The k neighbourhoods with the most listings (a top-k, planned as TakeOrderedAndProject)."""
-    return largest_first(summary).limit(k)
+    return summary.orderBy(F.col("num_listings").desc(), F.col("neighbourhood").asc_nulls_last()).limit(k)
 
 
 def dashboard_view(summary: DataFrame) -> DataFrame:
@@ -223,24 +222,6 @@ def neighbourhood_stats(raw_listings: DataFrame) -> DataFrame:
 
 # Equivalent SQL (DuckDB dialect) for the summaries at the default as_of, over
 # tables registered under their own names.
-CALENDAR_RECENT_30_SQL = """
-SELECT listing_id,
-       avg(CAST(price AS DOUBLE)) AS avg_calendar_price_30,
-       avg(CASE WHEN available THEN 1.0 ELSE 0.0 END)::DOUBLE AS availability_30_rate
-FROM calendar_day
-WHERE date >= DATE '2026-08-31' - INTERVAL 30 DAY
-GROUP BY listing_id
-"""
-
-CALENDAR_LISTING_STATS_SQL = """
-SELECT listing_id,
-       avg(CASE WHEN available THEN 1.0 ELSE 0.0 END)::DOUBLE AS availability_365_rate,
-       avg(CASE WHEN date >= DATE '2026-08-31' - INTERVAL 30 DAY
-                THEN CASE WHEN available THEN 1.0 ELSE 0.0 END END)::DOUBLE AS availability_30_rate
-FROM calendar_day
-GROUP BY listing_id
-"""
-
 LISTING_REVIEW_COUNTS_SQL = """
 SELECT listing_id, count(*)::BIGINT AS total_reviews FROM review GROUP BY listing_id
 """
@@ -250,66 +231,6 @@ SELECT host_id, count(*)::BIGINT AS host_listing_count
 FROM listing WHERE host_id IS NOT NULL GROUP BY host_id
 """
 
-MARKET_SUMMARY_SQL = """
-WITH cal AS (
-  SELECT listing_id,
-         avg(CASE WHEN available THEN 1.0 ELSE 0.0 END)::DOUBLE AS availability_365_rate,
-         avg(CASE WHEN date >= DATE '2026-08-31' - INTERVAL 30 DAY
-                  THEN CASE WHEN available THEN 1.0 ELSE 0.0 END END)::DOUBLE AS availability_30_rate
-  FROM calendar_day GROUP BY listing_id
-), rev AS (
-  SELECT listing_id, count(*) AS total_reviews FROM review GROUP BY listing_id
-)
-SELECT l.neighbourhood_id AS neighbourhood,
-       count(*)::BIGINT AS num_listings,
-       avg(CAST(l.listing_price AS DOUBLE)) AS avg_price,
-       median(CAST(l.listing_price AS DOUBLE))::DOUBLE AS median_price,
-       avg(l.minimum_nights)::DOUBLE AS avg_minimum_nights,
-       coalesce(sum(r.total_reviews), 0)::BIGINT AS total_reviews,
-       coalesce(sum(r.total_reviews), 0)::DOUBLE / count(*) AS reviews_per_listing,
-       avg(c.availability_30_rate) AS availability_30_rate,
-       avg(c.availability_365_rate) AS availability_365_rate
-FROM listing l
-LEFT JOIN cal c ON c.listing_id = l.listing_id
-LEFT JOIN rev r ON r.listing_id = l.listing_id
-GROUP BY l.neighbourhood_id
-"""
-
-BASELINE_SUMMARY_SQL = """
-WITH cal AS (
-  SELECT listing_id,
-         avg(CASE WHEN available THEN 1.0 ELSE 0.0 END)::DOUBLE AS availability_30_rate
-  FROM calendar_day
-  WHERE date >= DATE '2026-08-31' - INTERVAL 30 DAY
-  GROUP BY listing_id
-), rev AS (
-  SELECT listing_id, count(*) AS total_reviews FROM review GROUP BY listing_id
-)
-SELECT l.neighbourhood_id AS neighbourhood,
-       count(*)::BIGINT AS num_listings,
-       avg(CAST(l.listing_price AS DOUBLE)) AS avg_price,
-       median(CAST(l.listing_price AS DOUBLE))::DOUBLE AS median_price,
-       avg(l.minimum_nights)::DOUBLE AS avg_minimum_nights,
-       coalesce(sum(r.total_reviews), 0)::BIGINT AS total_reviews,
-       coalesce(sum(r.total_reviews), 0)::DOUBLE / count(*) AS reviews_per_listing,
-       avg(c.availability_30_rate) AS availability_30_rate
-FROM listing l
-LEFT JOIN cal c ON c.listing_id = l.listing_id
-LEFT JOIN rev r ON r.listing_id = l.listing_id
-GROUP BY l.neighbourhood_id
-ORDER BY num_listings DESC, neighbourhood ASC NULLS LAST
-"""
-
-TOP_NEIGHBOURHOODS_SQL = (
-    "SELECT * FROM (" + MARKET_SUMMARY_SQL + ") ORDER BY num_listings DESC, neighbourhood ASC NULLS LAST LIMIT 10"
-)
-
-DASHBOARD_FEED_SQL = (
-    "SELECT neighbourhood, num_listings, avg_price, median_price, total_reviews, reviews_per_listing, "
-    "availability_30_rate, availability_365_rate FROM (" + MARKET_SUMMARY_SQL + ") "
-    "ORDER BY num_listings DESC, neighbourhood ASC NULLS LAST"
-)
-
 NEIGHBOURHOOD_STATS_SQL = """
 SELECT neighbourhood,
        count(listing_id)::BIGINT AS num_listings,

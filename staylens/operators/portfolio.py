@@ -28,8 +28,8 @@ def neighbourhood_demand_share(features: DataFrame) -> DataFrame:
             "neighbourhood_name", "cutoff_date", "labelled_listings", "high_demand_listings", "high_demand_share",
             "mean_future_available_rate",
         )
-        .coalesce(1)
-        .orderBy(F.col("labelled_listings").desc(), F.col("neighbourhood_name").asc_nulls_last(), "cutoff_date")
+        .repartition(1)
+        .sortWithinPartitions(F.col("labelled_listings").desc(), F.col("neighbourhood_name").asc_nulls_last(), "cutoff_date")
     )
 
 

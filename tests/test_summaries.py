@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from decimal import Decimal
 
 import pytest
 
@@ -85,7 +86,7 @@ def test_file_job_writes_nothing_on_failure(spark, scratch):
     write_csv(raw, f"{scratch}/raw.csv")
     write_csv(seg, f"{scratch}/seg.csv")
     with pytest.raises(fs.SummaryCheckFailed):
-        file_job.run_file_summary(spark, f"{scratch}/raw.csv", f"{scratch}/seg.csv", f"{scratch}/out.csv")
+        file_job.run_file_summary(spark, f"{scratch}/raw.csv", f"{scratch}/seg.csv", f"{scratch}/out.csv", "test-salt")
     with pytest.raises(FileNotFoundError):
         file_job.listing_file_read(spark, f"{scratch}/missing")
 
@@ -95,7 +96,7 @@ def test_file_job_round_trip_keeps_spacing(spark, scratch):
     seg = frame(spark, "neighbourhood_segment", [("Canal Ring East", "rising", None)])
     write_csv(raw, f"{scratch}/raw.csv")
     write_csv(seg, f"{scratch}/seg.csv")
-    out = file_job.run_file_summary(spark, f"{scratch}/raw.csv", f"{scratch}/seg.csv", f"{scratch}/out.csv")
+    out = file_job.run_file_summary(spark, f"{scratch}/raw.csv", f"{scratch}/seg.csv", f"{scratch}/out.csv", "test-salt")
     assert sorted(r["neighbourhood"] for r in out.collect()) == ["Canal Ring East", "Canal Ring East "]
 
 
@@ -141,6 +142,25 @@ def test_market_summary_rates_are_per_listing_means(spark):
     assert checks["failed_checks"] == ["null_neighbourhoods_eq_0", "bad_prices_eq_0", "bad_availability_eq_0"]
 
 
+def test_summaries_are_ordered_by_listings(spark):
+    rows = [(k, 1, nb, "r", "p", 2, None, None, None, price, 2, 30, None, None)
+            for k, (nb, price) in enumerate([(7, 10), (7, 20), (7, 60), (3, 40), (3, None), (9, 5), (None, 8)])]
+    listing = frame(spark, "listing", [(*r[:9], None if r[9] is None else Decimal(r[9]), *r[10:]) for r in rows])
+    as_of = D(2026, 8, 31)
+    old, new = as_of - dt.timedelta(days=31), as_of - dt.timedelta(days=30)
+    cal = frame(spark, "calendar_day", calendar_rows(0, [(old, True), (new, False)]) + calendar_rows(1, [(new, True)]))
+    review = frame(spark, "review", [(k, 0, as_of, 1, "x", None) for k in range(6)])
+    want = [(7, 3, 30.0, 20.0, 2.0, 6, 2.0, 0.5), (3, 2, 40.0, 40.0, 2.0, 0, 0.0, None),
+            (9, 1, 5.0, 5.0, 2.0, 0, 0.0, None), (None, 1, 8.0, 8.0, 2.0, 0, 0.0, None)]
+    assert [tuple(r) for r in m.baseline_summary(listing, cal, review, as_of).collect()] == want
+    full = m.market_summary(listing, cal, review, as_of)
+    all_dates = {7: 0.75}
+    assert [tuple(r) for r in m.top_neighbourhoods(full, 3).collect()] == [(*r, all_dates.get(r[0])) for r in want[:3]]
+    assert [tuple(r) for r in m.dashboard_view(full).collect()] == [(*r[:4], *r[5:], all_dates.get(r[0])) for r in want]
+    recent = {r[0]: r[2] for r in m.calendar_recent(cal, as_of).select("listing_id", "avg_calendar_price_30", "availability_30_rate").collect()}
+    assert recent == {0: 0.0, 1: 1.0}
+
+
 def test_refresh_keeps_previous_snapshot_on_failure(spark, scratch, sf001):
     store_root = f"{scratch}/summary"
     checks = market_job.refresh_market_summary(spark, sf001, store_root=store_root, raise_on_failure=False).first()
