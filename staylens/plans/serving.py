@@ -80,10 +80,12 @@ def run_batch_scoring(
 ) -> DataFrame:
     """Score the request log once; write accepted and quarantined records apart.
 
-    The serving model is loaded once. Returns the union of both outputs.
+    The serving model is loaded once, and records are validated once: both
+    outputs are made from the stored result. Returns the union of both outputs.
     """
     model, pre, _, _ = serving_model(spark, root)
-    checked = validated_records(Warehouse(spark, root).score_request)
+    validated_records(Warehouse(spark, root).score_request).write.mode("overwrite").parquet(f"{out_root}/validated")
+    checked = spark.read.parquet(f"{out_root}/validated")
     accepted, rejected = score_records(checked, model, pre, threshold)
     accepted.write.mode("overwrite").parquet(f"{out_root}/accepted")
     rejected.write.mode("overwrite").parquet(f"{out_root}/quarantine")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens import __version__
@@ -101,6 +101,17 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "staylens", __version__, *parts])
 
 
+def path_key(root: str) -> str:
+    """A short key for a root folder's path, whatever it holds."""
+    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+
+
+def data_files(spark: SparkSession, root: str, names: tuple[str, ...] | list[str]) -> DataFrame:
+    """Path, length and modification time of the files of tables below ``root``; contents are not read."""
+    paths = [f"{root.rstrip('/')}/{n}.parquet" for n in sorted(names)]
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths).drop("content")
+
+
 def source_key(spark: SparkSession, root: str, names: tuple[str, ...] | list[str], extra: str = "") -> str:
     """A short key for the current contents of tables below ``root``.
 
@@ -110,12 +121,7 @@ def source_key(spark: SparkSession, root: str, names: tuple[str, ...] | list[str
     being reused.
     """
     base = root.rstrip("/")
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load([f"{base}/{n}.parquet" for n in sorted(names)])
-    )
-    digest = files.agg(
+    digest = data_files(spark, root, names).agg(
         F.sum(F.xxhash64("path", "length", F.col("modificationTime").cast("long")).cast("decimal(38,0)")).alias("h"),
         F.count(F.lit(1)).alias("n"),
     ).first()
