@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.operators import market as ops
 from staylens.operators import portfolio
 from staylens.operators.quality import market_summary_checks
-from staylens.session import job_dir, source_key
+from staylens.session import job_dir, path_key, source_key
 from staylens.sources.summary_store import SnapshotStore
 from staylens.sources.warehouse import Warehouse
 
@@ -73,10 +73,9 @@ class SummaryRefreshFailed(RuntimeError):
 
 
 def summary_store(spark: SparkSession, root: str, as_of=ops.DEFAULT_AS_OF, store_root: str | None = None) -> SnapshotStore:
-    """The snapshot store of the summary built from ``root`` at ``as_of``."""
+    """The snapshot store of the summary of ``root`` at ``as_of``, the same one when its tables change."""
     if store_root is None:
-        key = source_key(spark, root, ["listing", "calendar_day", "review"], extra=str(as_of))
-        store_root = job_dir(spark, "market_summary", key)
+        store_root = job_dir(spark, "market_summary", path_key(root), str(as_of))
     return SnapshotStore(spark, store_root)
 
 
@@ -99,7 +98,7 @@ def refresh_market_summary(
     path = store.write_snapshot(market_summary(spark, root, as_of))
     checks = market_summary_checks(store.read_snapshot(path)).cache()
     row = checks.first()
-    store.append_log(path, bool(row["passed"]), f"refresh as_of={as_of}", checks)
+    store.append_log(path, bool(row["passed"]), f"refresh of {_tables_key(spark, root)}", checks)
     if not row["passed"] and raise_on_failure:
         raise SummaryRefreshFailed("market summary refresh failed: " + ", ".join(row["failed_checks"]))
     return checks
@@ -117,18 +116,25 @@ def market_summary_refresh(spark: SparkSession, root: str, as_of=ops.DEFAULT_AS_
 def stored_summary(spark: SparkSession, root: str, as_of=ops.DEFAULT_AS_OF, store_root: str | None = None) -> DataFrame:
     """Read the stored summary by name: the newest published snapshot.
 
-    When nothing has been published yet, the summary is materialized as a
-    snapshot (unchecked, recorded as such in the log) and that is served, as
-    a materialized view would be on first read.
+    When nothing was ever published, the summary of the present tables is
+    materialized as a snapshot (unchecked, recorded as such in the log) and that is
+    served, as a materialized view would be on first read.
     """
     store = summary_store(spark, root, as_of, store_root)
-    path = store.latest(published_only=True) or store.latest(published_only=False, note_prefix="materialized")
+    path = store.latest(published_only=True)
     if path is None:
-        path = store.write_snapshot(market_summary(spark, root, as_of))
-        store.append_log(path, False, f"materialized as_of={as_of}")
+        note = f"materialized from {_tables_key(spark, root)}"
+        path = store.latest(published_only=False, note_prefix=note)
+        if path is None:
+            path = store.write_snapshot(market_summary(spark, root, as_of))
+            store.append_log(path, False, note)
     return store.read_snapshot(path)
 
 
+def _tables_key(spark: SparkSession, root: str) -> str:
+    return source_key(spark, root, ["listing", "calendar_day", "review"])
+
+
 def dashboard_feed(spark: SparkSession, root: str, as_of=ops.DEFAULT_AS_OF) -> DataFrame:
     """The dashboard's rows: the stored summary without minimum nights, largest first."""
     return ops.dashboard_view(stored_summary(spark, root, as_of))
