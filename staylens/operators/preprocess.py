@@ -14,7 +14,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,19 +105,38 @@ class Preprocessor:
 def fit_medians(train: DataFrame, numeric: Sequence[str], approximate: bool = False, accuracy: int = 100_000) -> dict[str, float]:
     """Median of the non-null training values of each numeric input (one aggregation).
 
-    Exact medians interpolate between the two middle values. The approximate
-    form keeps a fixed-size sketch per column (rank error 1/accuracy).
+    The approximate form keeps a fixed-size sketch per column (rank error
+    1/accuracy). Exact medians interpolate between the two middle values; the sketch
+    then only brackets the middle, and the few values inside the brackets are counted
+    and ranked, so no task holds all values of a column.
     """
     if not numeric:
         return {}
-
-    def med(c: str) -> Column:
-        if approximate:
-            return F.percentile_approx(_finite(c), 0.5, accuracy).cast("double")
-        return F.median(_finite(c)).cast("double")
-
-    row = train.agg(*[med(c).alias(c) for c in numeric]).first()
-    return {c: row[c] for c in numeric if row[c] is not None}
+    shares = [0.5] if approximate else [0.5 - 2 / accuracy, 0.5 + 2 / accuracy]
+    row = train.agg(*[F.percentile_approx(_finite(c), shares, accuracy).alias(c) for c in numeric]).first()
+    found = {c: row[c] for c in numeric if row[c] is not None}
+    if approximate:
+        return {c: float(v[0]) for c, v in found.items()}
+    return _middle_values(train, found) if found else {}
+
+
+def _middle_values(train: DataFrame, brackets: dict[str, list[float]]) -> dict[str, float]:
+    """Exact medians of columns whose middle values lie between the given bounds."""
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), _bracketed(c, lo, hi).alias("v")) for c, (lo, hi) in brackets.items()]))
+    # Values outside a bracket are only counted: below it as -inf, above it as inf.
+    counts = train.select(cells.alias("x")).where("x.v is not null").groupBy("x.c", "x.v").agg(F.count(F.lit(1)).alias("n"))
+    by_column = Window.partitionBy("c")
+    upto = F.sum("n").over(by_column.orderBy("v"))
+    ranked = counts.withColumns({"upto": upto, "total": F.sum("n").over(by_column)})
+    holds = lambda rank: (F.col("upto") > rank) & (F.col("upto") - F.col("n") <= rank)
+    low, high = F.floor((F.col("total") - 1) / 2), F.floor(F.col("total") / 2)
+    middle = ranked.groupBy("c").agg(F.max(F.when(holds(low), F.col("v"))).alias("a"), F.max(F.when(holds(high), F.col("v"))).alias("b"))
+    return {r["c"]: r["a"] + (r["b"] - r["a"]) * 0.5 for r in middle.collect()}
+
+
+def _bracketed(c: str, lo: float, hi: float) -> Column:
+    v = _finite(c)
+    return F.when(v < lo, float("-inf")).when(v > hi, float("inf")).otherwise(v)
 
 
 def fit_scaling(train: DataFrame, medians: dict[str, float]) -> tuple[dict[str, float], dict[str, float]]:

@@ -221,6 +221,23 @@ def column_usability(df: DataFrame, max_missing: float = 0.95, protected=PROTECT
     )
 
 
+def unusable_columns(df: DataFrame, max_missing: float = 0.95, protected=PROTECTED_COLUMNS) -> list[str]:
+    """The columns that ``column_usability`` drops, in order of name.
+
+    Whether a column holds one value follows from its count, minimum and maximum, so
+    one pass is enough and distinct values are not gathered.
+    """
+    cols = [c for c in df.columns if c not in set(protected)]
+    parts = [part for c in cols for part in (F.count(f"`{c}`"), F.min(f"`{c}`"), F.max(f"`{c}`"))]
+    total, *stats = df.agg(F.count(F.lit(1)), *parts).first()
+    dropped = []
+    for c, known, low, high in zip(cols, stats[0::3], stats[1::3], stats[2::3]):
+        one_value = known == 0 or (known == total and low == high)
+        if total and (1 - known / total > max_missing) or one_value:
+            dropped.append(c)
+    return sorted(dropped)
+
+
 def model_input_columns(columns: list[str]) -> list[str]:
     """Model inputs of a feature table: everything but the key, label and audit columns."""
     excluded = {"listing_id", "cutoff_date", "dataset_version", *LABEL_COLUMNS}
@@ -386,30 +403,3 @@ FROM i JOIN n USING (table_name, column_name)
 
 # Equivalent SQL (DuckDB dialect): the column profile from the catalog and counts.
 COLUMN_INVENTORY_SQL = _column_inventory_sql()
-
-
-def _refresh_checks_sql() -> str:
-    from staylens.operators.market import MARKET_SUMMARY_SQL
-
-    def bad_rate(c: str) -> str:
-        return f"{c} IS NULL OR {c} < 0 OR {c} > 1"
-
-    return f"""
-WITH s AS ({MARKET_SUMMARY_SQL}),
-c AS (SELECT count(*) AS rc,
-             count(*) FILTER (WHERE neighbourhood IS NULL) AS nn,
-             count(*) FILTER (WHERE avg_price IS NULL OR avg_price < 0) AS bp,
-             count(*) FILTER (WHERE {bad_rate('availability_30_rate')} OR {bad_rate('availability_365_rate')}) AS ba
-      FROM s)
-SELECT rc::BIGINT AS row_count, nn::BIGINT AS null_neighbourhoods, bp::BIGINT AS bad_prices,
-       ba::BIGINT AS bad_availability, rc > 0 AND nn = 0 AND bp = 0 AND ba = 0 AS passed,
-       list_filter([CASE WHEN rc <= 0 THEN 'row_count_gt_0' END,
-                    CASE WHEN nn <> 0 THEN 'null_neighbourhoods_eq_0' END,
-                    CASE WHEN bp <> 0 THEN 'bad_prices_eq_0' END,
-                    CASE WHEN ba <> 0 THEN 'bad_availability_eq_0' END], lambda x: x IS NOT NULL) AS failed_checks
-FROM c
-"""
-
-
-# Equivalent SQL (DuckDB dialect): the check row of a refreshed summary at the default as_of.
-MARKET_SUMMARY_REFRESH_SQL = _refresh_checks_sql()

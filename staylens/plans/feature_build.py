@@ -18,7 +18,7 @@ from staylens.operators import features as fops
 from staylens.operators import quality as qops
 from staylens.operators.privacy import pii_audit
 from staylens.plans.features import feature_table
-from staylens.session import job_dir, shared_dir, source_key
+from staylens.session import job_dir, source_key
 from staylens.sources.feature_store import FeatureStore
 from staylens.sources.warehouse import Warehouse
 
@@ -77,11 +77,6 @@ def store_for(spark: SparkSession, root: str, store_root: str | None = None) ->
     return FeatureStore(spark, store_root)
 
 
-def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
-    shared_dir(spark)
-    return df.checkpoint(eager=True)
-
-
 def build_feature_dataset(
     spark: SparkSession,
     root: str,
@@ -94,9 +89,8 @@ def build_feature_dataset(
 ) -> DataFrame:
     """Build and publish one version; returns the published rows.
 
-    The feature table is checkpointed once (to the shared checkpoint folder),
-    so usability statistics, checks and the writes reuse it instead of
-    recomputing the calendar aggregation.
+    The feature table is written once, as the version's draft, which usability
+    statistics, checks and the published copies read.
     """
     w = Warehouse(spark, root)
     dates = fops.resolve_cutoff(fops.date_ranges(w.calendar_day, w.review), past, future)
@@ -105,15 +99,14 @@ def build_feature_dataset(
         w.listing, w.host, w.neighbourhood, w.calendar_day, w.review, [cutoff], dataset_version,
         past=past, future=future, threshold=threshold,
     )
-    table = _checkpointed(spark, table)
-    usability = qops.column_usability(table, max_missing).collect()
-    dropped = sorted(r["column_name"] for r in usability if r["dropped"])
+    store = store_for(spark, root, store_root)
+    table = store.draft(table, dataset_version)
+    dropped = qops.unusable_columns(table, max_missing)
     pruned = table.drop(*dropped)
     checks = qops.feature_table_checks(pruned).first()
     if not checks["passed"]:
         raise FeatureChecksFailed(f"feature table checks failed: {checks.asDict()}")
 
-    store = store_for(spark, root, store_root)
     store.write_dataset(pruned, dataset_version)
     published = store.load(dataset_version)
 
@@ -207,8 +200,7 @@ def unusable_column_drop(spark: SparkSession, root: str) -> DataFrame:
 def pruned_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The feature table without its unusable columns."""
     table = feature_table(spark, root)
-    usability = qops.column_usability(table, MAX_MISSING).where("dropped").select("column_name").collect()
-    return table.drop(*[r["column_name"] for r in usability])
+    return table.drop(*qops.unusable_columns(table, MAX_MISSING))
 
 
 def feature_table_checks(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from staylens.sources.files import write_csv
+from staylens.sources.files import CSV_READ_OPTIONS, write_csv
 
 # Declared types of every column a feature dataset may hold, in dataset order.
 FEATURE_SCHEMA = T.StructType(
@@ -99,6 +99,12 @@ class FeatureStore:
     def write_table(self, df: DataFrame, version: str, name: str) -> None:
         write_csv(df.coalesce(1), self.path(version, name))
 
+    def draft(self, df: DataFrame, version: str) -> DataFrame:
+        """Store unchecked rows apart from the published ones and read them back."""
+        path = self.path(version, "draft.parquet")
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     # ------------------------------------------------------------ reading
 
     def _csv_schema(self, version: str) -> T.StructType:
@@ -115,23 +121,15 @@ class FeatureStore:
                 raise
         try:
             schema = self._csv_schema(version)
-            return (
-                self.spark.read.schema(schema)
-                .option("header", True)
-                .option("mode", "FAILFAST")
-                .csv(self.path(version, "data.csv"))
-            )
+            return self.spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(self.path(version, "data.csv"))
         except AnalysisException as exc:
             if _missing(exc):
                 raise DatasetNotFound(f"feature dataset version {version!r} not found under {self.root}") from exc
             raise
 
     def exists(self, version: str) -> bool:
-        try:
-            self.load(version)
-            return True
-        except DatasetNotFound:
-            return False
+        """Whether the version is complete: its metadata document is written last."""
+        return bool(self.metadata(version))
 
     def metadata(self, version: str) -> dict:
         """The metadata document, or ``{}`` when it is missing."""
@@ -142,16 +140,3 @@ class FeatureStore:
                 return {}
             raise
         return json.loads(row["value"]) if row else {}
-
-    def report(self, version: str, name: str) -> DataFrame:
-        return self.spark.read.json(self.path(version, name))
-
-
-def boolean_as_double(df: DataFrame) -> DataFrame:
-    """Booleans as 1.0 / 0.0 / NULL, other columns unchanged."""
-    return df.select(
-        *[
-            F.col(f.name).cast("double").alias(f.name) if isinstance(f.dataType, T.BooleanType) else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )

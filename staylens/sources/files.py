@@ -9,6 +9,12 @@ from pyspark.sql.utils import AnalysisException
 from staylens.sources.warehouse import SCHEMAS
 
 
+# How tables are written as CSV and read back: quotes are doubled, text may hold line
+# breaks, spaces are kept, and an unquoted empty field alone is NULL.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_READ_OPTIONS = CSV_OPTIONS | {"mode": "FAILFAST", "multiLine": True, "nullValue": "\x00", "emptyValue": ""}
+
+
 def _not_found(exc: Exception) -> bool:
     text = str(exc)
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text
@@ -24,7 +30,7 @@ def read_checked(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     try:
         reader = spark.read.schema(schema)
         if fmt == "csv":
-            return reader.option("header", True).option("mode", "FAILFAST").csv(path)
+            return reader.options(**CSV_READ_OPTIONS).csv(path)
         return reader.parquet(path)
     except AnalysisException as exc:
         if _not_found(exc):
@@ -43,18 +49,8 @@ def read_segments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write CSV with a header, replacing the target folder.
-
-    Leading and trailing spaces are kept (Spark's CSV writer trims them by
-    default), so names that differ only in spacing stay distinct.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    """Write CSV with a header, replacing the target folder; ``read_checked`` gives equal rows."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 # Equivalent SQL (DuckDB dialect): the raw export exactly as stored.
