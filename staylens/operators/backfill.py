@@ -38,8 +38,6 @@ from staylens.operators.features import (
     THRESHOLD,
     as_date,
     assemble_features,
-    calendar_labels_and_windows,
-    review_features,
     static_listing_features,
 )
 
@@ -234,26 +232,6 @@ def review_features_at(review: DataFrame, cutoffs: Sequence) -> DataFrame:
     ).select("listing_id", "cutoff_date", *REVIEW_FEATURE_COLUMNS)
 
 
-# Up to this many copies of a fact row, expanding rows to cutoffs is cheaper:
-# the copies only feed a map-side partial aggregation, while running totals
-# shuffle and sort every rolled-up day.
-EXPANSION_LIMIT = 8
-
-
-def copies_per_row(cutoffs: Sequence, span_days: int | None) -> int:
-    """Most cutoffs one fact row can be copied to: those within any span of
-    ``span_days`` days, or all of them when the window has no lower bound."""
-    cuts = _cuts(cutoffs)
-    if span_days is None:
-        return len(cuts)
-    best, j = 0, 0
-    for i, c in enumerate(cuts):
-        while (c - cuts[j]).days > span_days:
-            j += 1
-        best = max(best, i - j + 1)
-    return best
-
-
 def feature_table_at(
     listing: DataFrame,
     host: DataFrame,
@@ -267,20 +245,8 @@ def feature_table_at(
     future: int = FUTURE_DAYS,
     threshold: float = THRESHOLD,
 ) -> DataFrame:
-    """``features.feature_table`` at many cutoffs.
-
-    Each part picks its plan by how many cutoffs one fact row can reach:
-    few (weekly cutoffs over a few weeks) -> expand rows to cutoffs; many
-    (daily backfills, long review histories) -> running totals, linear in the
-    data. Both plans give the same rows.
-    """
-    if copies_per_row(cutoffs, past + future) <= EXPANSION_LIMIT:
-        calendar_part = calendar_labels_and_windows(calendar, cutoffs, past, recent, future, threshold)
-    else:
-        calendar_part = calendar_labels_and_windows_at(calendar, cutoffs, past, recent, future, threshold)
-    if copies_per_row(cutoffs, None) <= EXPANSION_LIMIT:
-        reviews = review_features(review, cutoffs)
-    else:
-        reviews = review_features_at(review, cutoffs)
+    """``features.feature_table`` at many cutoffs, from running totals."""
+    calendar_part = calendar_labels_and_windows_at(calendar, cutoffs, past, recent, future, threshold)
+    reviews = review_features_at(review, cutoffs)
     static = static_listing_features(listing, host, neighbourhood)
     return assemble_features(calendar_part, reviews, static, dataset_version, past)

@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.cleaning import parse_bathrooms, to_boolean, to_double, to_int
-from staylens.operators.joins import broadcast_if_small
 from staylens.operators.market import host_listing_counts
 
 PAST_DAYS = 90
@@ -43,13 +42,17 @@ def as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
+def calendar_range(calendar: DataFrame) -> dict[str, dt.date]:
+    """Least and greatest calendar dates."""
+    cal = calendar.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    return {"calendar_min_date": cal["lo"], "calendar_max_date": cal["hi"]}
+
+
 def date_ranges(calendar: DataFrame, review: DataFrame) -> dict[str, dt.date]:
     """Least and greatest calendar and review dates (two one-row aggregations)."""
-    cal = calendar.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
     rev = review.agg(F.min("review_date").alias("lo"), F.max("review_date").alias("hi")).first()
     return {
-        "calendar_min_date": cal["lo"],
-        "calendar_max_date": cal["hi"],
+        **calendar_range(calendar),
         "review_min_date": rev["lo"],
         "review_max_date": rev["hi"],
     }
@@ -284,9 +287,6 @@ def label_distribution(labels: DataFrame, label: str = "high_demand_proxy") -> D
     )
 
 
-# Per-host rows are broadcast to the listing join up to this many hosts.
-HOST_BROADCAST_ROWS = 1_000_000
-
 STATIC_COLUMNS = [
     "room_type",
     "property_type",
@@ -323,9 +323,8 @@ def static_listing_features(listing: DataFrame, host: DataFrame, neighbourhood:
     """One privacy-safe row of static features per listing.
 
     Host flags and host listing counts are both keyed by host_id: they are
-    combined first (one row per host) and joined to listings once; the fixed
-    neighbourhood names are broadcast after a size check. No ids other than
-    listing_id leave.
+    combined first (one row per host) and joined to listings once. No ids other
+    than listing_id leave.
     """
     types = {f.name: f.dataType for f in listing.schema.fields}
     base = listing.select(
@@ -344,16 +343,10 @@ def static_listing_features(listing: DataFrame, host: DataFrame, neighbourhood:
         to_boolean("instant_bookable", types.get("instant_bookable")).alias("instant_bookable"),
     )
     # One row per host that has listings: its listing count and superhost flag.
-    # One host may own a large share of listings; broadcasting the per-host
-    # rows (after a size check) keeps that host's listings from meeting in one
-    # join task. Beyond the limit adaptive execution splits skewed partitions.
-    hosts = broadcast_if_small(
-        host_listing_counts(listing.select("host_id")).join(host.select("host_id", "is_superhost"), "host_id", "left"),
-        HOST_BROADCAST_ROWS,
-    )
-    names = broadcast_if_small(
-        neighbourhood.select("neighbourhood_id", F.col("name").alias("neighbourhood_name"))
-    )
+    # One host may own a large share of listings; adaptive execution splits its
+    # partition where the planner does not broadcast the hosts.
+    hosts = host_listing_counts(listing.select("host_id")).join(host.select("host_id", "is_superhost"), "host_id", "left")
+    names = neighbourhood.select("neighbourhood_id", F.col("name").alias("neighbourhood_name"))
     joined = base.join(hosts, "host_id", "left").join(names, "neighbourhood_id", "left")
     return joined.select("listing_id", *STATIC_COLUMNS)
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staylens.operators.joins import broadcast_if_small
 from staylens.operators.market import neighbourhood_stats
 
 FILE_SUMMARY_COLUMNS = [
@@ -36,7 +35,7 @@ def segment_summary(raw_listings: DataFrame, segments: DataFrame) -> DataFrame:
     segment value becomes 'unknown'.
     """
     stats = neighbourhood_stats(raw_listings)
-    lookup = broadcast_if_small(segments.select("neighbourhood", "tourism_segment", "priority_level"))
+    lookup = segments.select("neighbourhood", "tourism_segment", "priority_level")
     joined = stats.join(lookup, "neighbourhood", "left")
     return joined.select(
         *FILE_SUMMARY_COLUMNS[:-2],

@@ -39,8 +39,12 @@ def feature_cutoff_dates(spark: SparkSession, root: str, past: int = ops.PAST_DA
     return spark.createDataFrame([tuple(dates[c] for c in _DATE_COLUMNS)], ", ".join(f"{c} date" for c in _DATE_COLUMNS))
 
 
-def _cutoff(spark, root, cutoff):
-    return ops.as_date(cutoff) if cutoff is not None else cutoff_dates(spark, root)["cutoff_date"]
+def _cutoff(spark: SparkSession, root: str, cutoff=None, past: int = ops.PAST_DAYS) -> dt.date:
+    """``cutoff``, or the last one the calendar allows; its windows must lie inside the calendar."""
+    days = ops.calendar_range(Warehouse(spark, root).calendar_day)
+    if cutoff is None:
+        return ops.resolve_cutoff(days, past)["cutoff_date"]
+    return ops.check_cutoffs(days, [cutoff], past)[0]
 
 
 def review_features(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
@@ -89,7 +93,7 @@ def feature_table(
 ) -> DataFrame:
     """The labelled feature rows at the derived cutoff, before pruning."""
     w = Warehouse(spark, root)
-    c = _cutoff(spark, root, cutoff)
+    c = _cutoff(spark, root, cutoff, past)
     return ops.feature_table(w.listing, w.host, w.neighbourhood, w.calendar_day, w.review, [c], dataset_version, past=past)
 
 
@@ -161,15 +165,12 @@ def pii_policy_projection(spark: SparkSession, root: str) -> DataFrame:
     return privacy.apply_pii_policy(Warehouse(spark, root).listing)
 
 
-SALT = "pepper-01"
-
-
-def host_pseudonyms(spark: SparkSession, root: str, salt: str = SALT) -> DataFrame:
+def host_pseudonyms(spark: SparkSession, root: str, salt: str) -> DataFrame:
     """A salted pseudonym per host."""
     return privacy.host_pseudonyms(Warehouse(spark, root).host, salt)
 
 
-def listing_pii_strip(spark: SparkSession, root: str, salt: str = SALT) -> DataFrame:
+def listing_pii_strip(spark: SparkSession, root: str, salt: str) -> DataFrame:
     """The raw listings export without host names and with pseudonymous host keys."""
     return privacy.strip_host_pii(Warehouse(spark, root).raw_listings, salt)
 
@@ -212,7 +213,7 @@ def table_preview(spark: SparkSession, root: str, n: int = 10, order_by: Sequenc
     return listing.limit(n)
 
 
-def host_portfolio_summary(spark: SparkSession, root: str, salt: str = SALT, as_of=dt.date(2026, 8, 31)) -> DataFrame:
+def host_portfolio_summary(spark: SparkSession, root: str, salt: str, as_of=dt.date(2026, 8, 31)) -> DataFrame:
     """Per pseudonymous host: listings, neighbourhoods, superhost flag and mean availability."""
     w = Warehouse(spark, root)
     return portfolio.host_portfolio_summary(w.listing, w.host, w.calendar_day, salt, as_of)

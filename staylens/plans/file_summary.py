@@ -16,8 +16,6 @@ from staylens.session import job_dir, source_key
 from staylens.sources.files import read_checked, read_raw_listings, read_segments, write_csv
 from staylens.sources.warehouse import table_path
 
-SALT = "pepper-01"
-
 # Declared schema of the written summary file.
 SUMMARY_FILE_SCHEMA = T.StructType(
     [
@@ -35,7 +33,7 @@ SUMMARY_FILE_SCHEMA = T.StructType(
 )
 
 
-def build_file_summary(spark: SparkSession, listings_path: str, segments_path: str, salt: str = SALT) -> DataFrame:
+def build_file_summary(spark: SparkSession, listings_path: str, segments_path: str, salt: str) -> DataFrame:
     """Read both inputs with declared schemas, strip host PII, aggregate and join segments."""
     raw = read_raw_listings(spark, listings_path)
     segments = read_segments(spark, segments_path)
@@ -43,7 +41,7 @@ def build_file_summary(spark: SparkSession, listings_path: str, segments_path: s
 
 
 def run_file_summary(
-    spark: SparkSession, listings_path: str, segments_path: str, out_path: str, salt: str = SALT
+    spark: SparkSession, listings_path: str, segments_path: str, out_path: str, salt: str
 ) -> DataFrame:
     """Build, check and write the summary; returns the rows as written.
 
@@ -58,7 +56,7 @@ def run_file_summary(
     return read_checked(spark, out_path, SUMMARY_FILE_SCHEMA, fmt="csv")
 
 
-def neighbourhood_file_summary(spark: SparkSession, root: str) -> DataFrame:
+def neighbourhood_file_summary(spark: SparkSession, root: str, salt: str) -> DataFrame:
     """The file job over the stored export and lookup, written below the shared folder."""
     return run_file_summary(
         spark,
@@ -66,12 +64,13 @@ def neighbourhood_file_summary(spark: SparkSession, root: str) -> DataFrame:
         table_path(root, "neighbourhood_segment"),
         job_dir(spark, "file_summary", source_key(spark, root, ["raw_listings", "neighbourhood_segment"]),
                 "neighbourhood_summary.csv"),
+        salt,
     )
 
 
-def file_summary_checks(spark: SparkSession, root: str) -> DataFrame:
+def file_summary_checks(spark: SparkSession, root: str, salt: str) -> DataFrame:
     """The seven checks on the file summary before it is written."""
-    summary = build_file_summary(spark, table_path(root, "raw_listings"), table_path(root, "neighbourhood_segment"))
+    summary = build_file_summary(spark, table_path(root, "raw_listings"), table_path(root, "neighbourhood_segment"), salt)
     return run_checks(spark, summary)
 
 

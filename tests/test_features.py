@@ -167,15 +167,6 @@ def test_running_totals_equal_expansion(spark, sf001, step, count):
             assert diff.count() == 0, c
 
 
-def test_copies_per_row():
-    from staylens.operators.backfill import copies_per_row
-
-    weekly = [C - dt.timedelta(days=7 * i) for i in range(5)]
-    daily = [C - dt.timedelta(days=i) for i in range(30)]
-    assert copies_per_row(weekly, 120) == 5 and copies_per_row(daily, 120) == 30
-    assert copies_per_row([C, C - dt.timedelta(days=200)], 120) == 1
-
-
 def test_feature_table_fills_and_drops(spark):
     listing = spark.createDataFrame(
         [(lid, 5, 1, "Entire home", "Loft", 2, 1.0, 1.0, "1 bath", None, 2, 30, True, None) for lid in (1, 2, 3)],

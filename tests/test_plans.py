@@ -8,7 +8,6 @@ import io
 import pytest
 
 from staylens.operators import features as fops
-from staylens.operators.joins import broadcast_if_small
 from staylens.plans import features, market, modeling, serving
 
 
@@ -58,15 +57,6 @@ def test_backfill_scans_calendar_once(spark, sf001):
     assert len(scans) == 1
 
 
-def test_broadcast_only_behind_a_size_check(spark):
-    small = spark.range(5)
-    large = spark.range(50)
-    assert broadcast_if_small(large, max_rows=10) is large
-    hinted = broadcast_if_small(small, max_rows=10)
-    assert hinted is not small
-    assert "BroadcastHashJoin" in plan_text(spark.range(100).join(hinted, "id"))
-
-
 @pytest.mark.parametrize("job", [market.market_summary, features.feature_table], ids=lambda j: j.__name__)
 def test_calendar_is_scanned_once(spark, sf001, job):
     scans = [b for b in plan_text(job(spark, sf001)).split("\n\n") if "Scan parquet" in b and "calendar_day" in b]

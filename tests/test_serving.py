@@ -67,6 +67,6 @@ def test_validation_report_matches_its_parts(spark, sf001):
 
 
 def test_pseudonyms_never_show_the_id(spark, sf001):
-    keys = features.host_pseudonyms(spark, sf001)
+    keys = features.host_pseudonyms(spark, sf001, "test-salt")
     assert keys.where(F.instr("host_key", F.col("host_id").cast("string")) > 0).count() == 0
     assert keys.select("host_key").distinct().count() == keys.select("host_id").distinct().count()
