@@ -14,7 +14,7 @@ import numpy as np
 from staylens.llm.words import END, Block
 
 DEPTH = 5  # bytes of the longest context
-LEAST_SHARE = 2e-4  # of all places; so at most 5,000 contexts of each length
+LEAST_SHARE = 5e-5  # of all places; so at most 20,000 contexts of each length
 LEAST_DIVERGENCE = 0.02  # bits between a context's next bytes and its parent's
 PRIOR = 20.0  # places that the shorter context counts as
 LANES = 4096

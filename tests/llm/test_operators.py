@@ -275,7 +275,9 @@ def test_probabilities_of_texts(docs, corpus, nothing):
         want[d, len(tokens), sum(count[w] > 0 for w in tokens), round(score, 4)] += 1
     got = language_model.text_scores(docs, model).collect()
     assert Counter((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 4)) for r in got) == want
-    assert sum(r.score for r in got) > sum(r.base_score for r in got)
+    unseen = [r for r in got if r.doc_id is not None and zlib.crc32(str(r.doc_id).encode()) % 10 == 0]
+    for rows in (got, unseen):
+        assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
     assert all(r.score < 0 for r in got)
     assert language_model.text_scores(nothing, model).count() == 0
     assert language_model.text_scores(docs, language_model.train(nothing)).count() == len(corpus)
