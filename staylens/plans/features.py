@@ -193,16 +193,13 @@ EXTRACT_COLUMNS = [
 ]
 
 
-def warehouse_column_extract(spark: SparkSession, root: str, ranges: int | None = None) -> DataFrame:
-    """The listing columns the feature job needs, read in parallel listing_id ranges.
+def warehouse_column_extract(spark: SparkSession, root: str) -> DataFrame:
+    """The listing columns the feature job needs.
 
-    Only the named columns are read (column pruning reaches the scan), and
-    the rows are range-partitioned on listing_id so each task holds one
-    contiguous id range, the layout a ranged JDBC read would produce.
+    Column pruning reaches the scan. From a database (a JDBC address as ``root``) they
+    are read in parallel ranges of listing_id.
     """
-    listing = Warehouse(spark, root).listing.select(*EXTRACT_COLUMNS)
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return listing.repartitionByRange(n, "listing_id")
+    return Warehouse(spark, root).listing.select(*EXTRACT_COLUMNS)
 
 
 def table_preview(spark: SparkSession, root: str, n: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:

@@ -50,8 +50,8 @@ def test_preview_and_extract(spark, sf001):
     preview = features.table_preview(spark, sf001, n=5, order_by=["listing_id"]).collect()
     assert [r["listing_id"] for r in preview] == [r[0] for r in listing.select("listing_id").orderBy("listing_id").limit(5).collect()]
     assert features.table_preview(spark, sf001, n=10**6).count() == listing.count()
-    extract = features.warehouse_column_extract(spark, sf001, ranges=4)
-    assert "license" not in extract.columns and extract.rdd.getNumPartitions() == 4
+    extract = features.warehouse_column_extract(spark, sf001)
+    assert "license" not in extract.columns
     assert extract.exceptAll(listing.select(*features.EXTRACT_COLUMNS)).count() == 0
 
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from staylens.plans import features
 from staylens.sources.files import read_raw_listings
 from staylens.sources.jdbc import read_jdbc
-from staylens.sources.warehouse import Warehouse, read_table
+from staylens.sources.warehouse import WAREHOUSE_TABLES, Warehouse, read_table
 
 
 def test_ranged_jdbc_read_returns_every_row(spark, sf001):
@@ -26,6 +28,24 @@ def test_ranged_jdbc_read_returns_every_row(spark, sf001):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_feature_table_from_a_database_equals_the_one_from_files(spark, sf001):
+    # An in-memory Derby database inside this JVM: no server and no port.
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    w = Warehouse(spark, sf001)
+    some = w.listing.orderBy("listing_id").limit(40).select("listing_id")
+    root = tempfile.mkdtemp(prefix="staylens-test-")
+    for name in WAREHOUSE_TABLES:
+        rows = w.table(name)
+        if name in ("calendar_day", "review"):
+            rows = rows.join(some, "listing_id", "left_semi")
+        rows.write.parquet(f"{root}/{name}.parquet")
+        upper = spark.read.parquet(f"{root}/{name}.parquet")
+        upper.toDF(*[c.upper() for c in upper.columns]).write.jdbc(url, name.upper(), mode="overwrite")
+    files, database = features.feature_table(spark, root), features.feature_table(spark, url)
+    assert files.count() > 0 and database.schema == files.schema
+    assert files.exceptAll(database).count() == 0 and database.exceptAll(files).count() == 0
+
+
 def test_missing_inputs_fail_by_name(spark, scratch):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         read_raw_listings(spark, f"{scratch}/nowhere.csv")
