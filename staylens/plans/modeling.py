@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staylens.operators import metrics
 from staylens.operators import models as mops
 from staylens.operators import portfolio
 from staylens.operators import preprocess as pops
+from staylens.operators import ranks
+from staylens.operators.quality import TARGET
 from staylens.operators.split import stratified_split as split_rows
 from staylens.plans.feature_build import published_features
 
@@ -149,3 +152,28 @@ def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
 def neighbourhood_demand_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of high-demand listings per neighbourhood in the published dataset."""
     return portfolio.neighbourhood_demand_share(published_features(spark, root))
+
+
+def input_leakage_scan(spark: SparkSession, root: str, suspicious: float = 0.99) -> DataFrame:
+    """How well each numeric or boolean column of the published dataset separates the label alone.
+
+    separation is 0.5 without any signal and 1 when the column decides the label;
+    from ``suspicious`` on, a column is suspected to leak it.
+    """
+    return leakage_scan(published_features(spark, root), suspicious)
+
+
+def leakage_scan(features: DataFrame, suspicious: float = 0.99) -> DataFrame:
+    """``input_leakage_scan`` of any feature rows; the area does not change with the scale of a column."""
+    inputs = pops.input_columns(pops.select_model_inputs(features))
+    kinds = (T.NumericType, T.BooleanType)
+    columns = [f.name for f in features.schema.fields if isinstance(f.dataType, kinds) and f.name not in ("listing_id", TARGET)]
+    listed = features.sparkSession.createDataFrame([(c, c in inputs) for c in columns], "column_name string, model_input boolean")
+    separation = F.greatest("roc_auc", 1 - F.col("roc_auc"))
+    return listed.join(ranks.columns_auc(features, columns, TARGET), "column_name", "left").select(
+        "column_name",
+        F.coalesce("observed_rows", F.lit(0).cast("long")).alias("observed_rows"),
+        separation.alias("separation"),
+        "model_input",
+        F.coalesce(separation >= suspicious, F.lit(False)).alias("suspect"),
+    )

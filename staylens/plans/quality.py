@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.operators import integrity
 from staylens.operators import quality as ops
+from staylens.session import job_dir, source_key
 from staylens.sources.warehouse import WAREHOUSE_TABLES, Warehouse
 
 
@@ -31,3 +33,15 @@ def calendar_quality_audit(spark: SparkSession, root: str) -> DataFrame:
 def review_quality_audit(spark: SparkSession, root: str) -> DataFrame:
     """Row count, missing comment lengths and date range of the reviews."""
     return ops.review_quality_audit(Warehouse(spark, root).review)
+
+
+def warehouse_integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and keys that fail each reference and uniqueness check.
+
+    The offending keys themselves are stored below the shared job folder, for mending.
+    """
+    keys = integrity.offending_keys(**{"calendar" if n == "calendar_day" else n: t for n, t in _tables(spark, root).items()})
+    out = job_dir(spark, "integrity", source_key(spark, root, WAREHOUSE_TABLES))
+    keys.write.mode("overwrite").partitionBy("check_name").parquet(out)
+    stored = spark.read.schema(keys.schema).parquet(out)
+    return integrity.integrity_summary(stored)

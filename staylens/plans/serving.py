@@ -8,11 +8,14 @@ predictions and rejected records go to separate outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staylens.operators import models as mops
+from staylens.operators import preprocess as pops
 from staylens.operators import requests as rq
+from staylens.operators.drift import population_stability
 from staylens.plans.experiments import serving_model
 from staylens.plans.feature_build import SOURCE_TABLES, published_features
 from staylens.session import job_dir, source_key
@@ -102,6 +105,45 @@ def batch_request_scoring(spark: SparkSession, root: str) -> DataFrame:
     return run_batch_scoring(spark, root, job_dir(spark, "request_scoring", scoring_key(spark, root)))
 
 
+def request_responses(checked: DataFrame, model, pre, threshold: float = THRESHOLD) -> DataFrame:
+    """One response per request from its validated records: all of them scored, or none.
+
+    status_code is 200 with a prediction per record, or 422 with every reason if any
+    record is rejected or the body cannot be read. A request has a bounded number of
+    records, so its answer is gathered in one row.
+    """
+    whole = F.min("accepted").over(Window.partitionBy("request_id"))
+    scored, refused = score_records(checked.withColumn("accepted", whole), model, pre, threshold)
+    answered = F.col("status") == "accepted"
+    prediction = F.struct("prediction", "prediction_label", "probability", "threshold")
+    reasons = F.transform("reasons", lambda r: F.struct(F.col("record_index"), r.alias("reason")))
+    by_request = scored.unionByName(refused).groupBy("request_id").agg(
+        F.when(F.min(answered), 200).otherwise(422).alias("status_code"),
+        F.array_sort(F.collect_list(F.when(answered, F.struct("record_index", prediction.alias("p"))))).alias("found"),
+        F.array_sort(F.flatten(F.collect_list(reasons))).alias("errors"),
+    )
+    predictions_in_order = F.transform("found", lambda x: x["p"])
+    return by_request.select("request_id", "status_code", F.size("found").alias("prediction_count"), predictions_in_order.alias("predictions"), "errors")
+
+
+def scoring_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Answer each logged request once, refusing a whole batch for one bad record."""
+    model, pre, _, _ = serving_model(spark, root)
+    out = job_dir(spark, "request_responses", scoring_key(spark, root))
+    validated_records(Warehouse(spark, root).score_request).write.mode("overwrite").parquet(out)
+    return request_responses(spark.read.parquet(out), model, pre)
+
+
+def serving_feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Drift of each model input between the published dataset and the accepted request records."""
+    published = published_features(spark, root)
+    training = pops.select_model_inputs(published)
+    numeric, text = pops.split_kinds(training, pops.input_columns(training))
+    flags = [f.name for f in published.schema.fields if isinstance(f.dataType, T.BooleanType)]
+    accepted = validated_records(Warehouse(spark, root).score_request).where("accepted")
+    return population_stability(training, rq.typed_record(accepted), [c for c in numeric if c not in flags], [*text, *flags])
+
+
 def listing_demand_scores(spark: SparkSession, root: str, threshold: float = THRESHOLD) -> DataFrame:
     """Score every published feature row with the serving model, in one batch.
 
