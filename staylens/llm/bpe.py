@@ -1,7 +1,7 @@
 """Byte-level BPE: whole texts to token ids and back, from a tokenizer's JSON file.
 
-A word's parts are held as a list of boundaries with the merge rank of each pair of
-neighbouring parts. The lowest rank is merged first, the leftmost of equal ones, by
+A word's parts are held side by side, as token ids, with the merge rank at each boundary
+between two of them. The lowest rank is merged first, the leftmost of equal ones, by
 deleting its boundary and looking up the two ranks beside it. For words of very many
 bytes a heap replaces the scan for the minimum, with the same result.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import json
+from array import array
 
 import pyarrow as pa
 import regex
@@ -41,8 +42,10 @@ class BytePairs:
         letters = byte_letters()
         raw = {token: bytes(letters[c] for c in token) for token in spec["model"]["vocab"]}
         self.ids = {raw[token]: i for token, i in spec["model"]["vocab"].items()}
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
-        self.ranks = {(raw[a], raw[b]): rank for rank, (a, b) in enumerate(pairs)}
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
+        self.ranks = {(self.ids[raw[a]], self.ids[raw[b]]): rank for rank, (a, b) in enumerate(pairs)}
+        self.merged = [self.ids[raw[a] + raw[b]] for a, b in pairs]  # the token that each rank makes
+        self.bytes = [self.ids.get(bytes([b])) for b in range(256)]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.pieces = {i: token for token, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
         self._packed: dict[str, bytes] = {}
@@ -50,49 +53,51 @@ class BytePairs:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_packed": {}}
 
-    def _rank(self, word: bytes, a: int, b: int, c: int) -> int:
-        return self.ranks.get((word[a:b], word[b:c]), NEVER)
-
-    def parts(self, word: bytes) -> list[bytes]:
-        """The tokens of one word."""
+    def tokens(self, word: bytes) -> list[int]:
+        """The token ids of one word."""
         if len(word) > SHORT_WORD:
-            return self._long_parts(word)
-        cut = list(range(len(word) + 1))
-        ranks = [self._rank(word, i, i + 1, i + 2) for i in range(len(word) - 1)]
+            return self._long_tokens(word)
+        rank, merged = self.ranks.get, self.merged
+        parts = [self.bytes[b] for b in word]
+        ranks = [rank(pair, NEVER) for pair in zip(parts, parts[1:])]
         while ranks and (lowest := min(ranks)) < NEVER:
             i = ranks.index(lowest)
-            del cut[i + 1], ranks[i]
+            del parts[i + 1], ranks[i]
+            part = parts[i] = merged[lowest]
             if i:
-                ranks[i - 1] = self._rank(word, cut[i - 1], cut[i], cut[i + 1])
+                ranks[i - 1] = rank((parts[i - 1], part), NEVER)
             if i < len(ranks):
-                ranks[i] = self._rank(word, cut[i], cut[i + 1], cut[i + 2])
-        return [word[a:b] for a, b in zip(cut, cut[1:])]
+                ranks[i] = rank((part, parts[i + 1]), NEVER)
+        return parts
 
-    def _long_parts(self, word: bytes) -> list[bytes]:
+    def _long_tokens(self, word: bytes) -> list[int]:
         size = len(word)
-        after = list(range(1, size + 2))  # where the part that begins here ends
-        before = list(range(-1, size))
-        heap = [(r, i, i + 1, i + 2) for i in range(size - 1) if (r := self._rank(word, i, i + 1, i + 2)) < NEVER]
-        heapq.heapify(heap)
+        parts: list[int | None] = [self.bytes[b] for b in word]  # by where they begin; None inside a part
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        heap: list[tuple[int, int, int, int]] = []
+
+        def offer(a: int, b: int) -> None:
+            if a >= 0 and b < size and (rank := self.ranks.get((parts[a], parts[b]))) is not None:
+                heapq.heappush(heap, (rank, a, parts[a], parts[b]))
+
+        for a in range(size - 1):
+            offer(a, a + 1)
         while heap:
-            _, a, b, c = heapq.heappop(heap)
-            if after[a] != b or after[b] != c:
+            rank, a, left, right = heapq.heappop(heap)
+            b = after[a]
+            if parts[a] != left or b >= size or parts[b] != right:
                 continue  # one of the two parts has changed since
-            after[a], after[b], before[c] = c, -1, a
-            if a and (r := self._rank(word, before[a], a, c)) < NEVER:
-                heapq.heappush(heap, (r, before[a], a, c))
-            if c < size and (r := self._rank(word, a, c, after[c])) < NEVER:
-                heapq.heappush(heap, (r, a, c, after[c]))
-        out, a = [], 0
-        while a < size:
-            out.append(word[a : after[a]])
-            a = after[a]
-        return out
+            parts[a], parts[b], after[a] = self.merged[rank], None, after[b]
+            if after[a] < size:
+                before[after[a]] = a
+            offer(before[a], a)
+            offer(a, after[a])
+        return [part for part in parts if part is not None]
 
     def _pack(self, word: str) -> bytes:
         if len(self._packed) >= REMEMBERED:
             self._packed.clear()
-        ids = b"".join(self.ids[part].to_bytes(4, "little") for part in self.parts(word.encode()))
+        ids = array("I", self.tokens(word.encode())).tobytes()
         if len(word) <= SHORT_WORD:
             self._packed[word] = ids
         return ids

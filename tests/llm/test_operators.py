@@ -160,7 +160,7 @@ def test_long_words_merge_like_short_ones():
     rng = random.Random(2)
     for _ in range(200):
         word = "".join(rng.choices("abcdeinorst", k=rng.randint(1, 150))).encode()
-        assert pairs._long_parts(word) == pairs.parts(word)
+        assert pairs._long_tokens(word) == pairs.tokens(word)
 
 
 def test_fingerprints_and_groups_match_brute_force(docs, corpus, nothing):
