@@ -133,7 +133,7 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def encode(texts: pa.Array) -> pa.Array:
-            return pa.array([pairs.value.encode(t or "") for t in texts.to_pylist()], pa.binary())
+            return pa.array([pairs.value.encode(t.as_py() or "") for t in texts], pa.binary())
 
         return encode.asNondeterministic()(text)  # so that a plan that uses the ids twice encodes once
 
@@ -143,6 +143,6 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def decode(packed: pa.Array) -> pa.Array:
-            return pa.array([pairs.value.decode(p or b"") for p in packed.to_pylist()], pa.string())
+            return pa.array([pairs.value.decode(p.as_py() or b"") for p in packed], pa.string())
 
         return decode(ids)
