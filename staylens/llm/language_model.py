@@ -3,10 +3,10 @@
 Words are predicted by a probabilistic suffix tree over bytes, which knows how words
 are spelled after what came before, and by how often each word occurs:
 
-    P(word) = (max(count, 1) + types * P_tree(word)) / (tokens + types + 1)
+    P(word) = (count + (types + 1) * P_tree(word)) / (tokens + types + 1)
 
-A word that training never saw counts like one seen once. The end of a text is a
-token too. Counts cover every training text. Words frequent
+So words that training never saw share a fixed part by their spelling, and all words
+together have a probability of one at most. The end of a text is a token too. Counts cover every training text. Words frequent
 enough to be few are broadcast with the tree; the other words of each text are joined
 with their counts.
 """
@@ -68,8 +68,8 @@ class LanguageModel:
     counts: DataFrame  # word (hash), n
 
     def log10(self, count: np.ndarray, spelled: np.ndarray) -> np.ndarray:
-        """log10 probability of tokens with these counts and these log10 probabilities in the tree."""
-        return np.log10(np.maximum(count, 1) + self.types * 10.0**spelled) - np.log10(self.tokens + self.types + 1)
+        """log10 probability of tokens with these counts (1 at least) and these log10 probabilities in the tree."""
+        return np.log10(count + (self.types + 1) * 10.0**spelled) - np.log10(self.tokens + self.types + 1)
 
 
 def train(docs: DataFrame) -> LanguageModel:
@@ -149,8 +149,9 @@ def text_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     parts = staged(parts, "scores")
     others = parts.select("row", F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("spelled").alias("spelled"))))
     count = F.coalesce("n", F.lit(0))
-    weight = F.greatest(count, F.lit(1)) + F.lit(float(types)) * F.pow(F.lit(10.0), "spelled")
-    chance = F.log10(weight) - F.lit(float(np.log10(tokens + types + 1)))
+    weight = F.log10(F.col("n") + F.lit(types + 1.0) * F.pow(F.lit(10.0), "spelled"))
+    unseen = F.col("spelled") + F.lit(float(np.log10(types + 1)))  # the power of a long word's would be 0
+    chance = F.coalesce(weight, unseen) - F.lit(float(np.log10(tokens + types + 1)))
     rest = (
         others.join(model.counts, "word", "left")
         .groupBy("row")

@@ -283,6 +283,16 @@ def test_probabilities_of_texts(docs, corpus, nothing):
     assert language_model.text_scores(docs, language_model.train(nothing)).count() == len(corpus)
 
 
+def test_unseen_words_share_one_probability(spark):
+    rng = random.Random(3)
+    table = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = language_model.train(table(["".join(rng.choices(SYLLABLES, k=3)) for _ in range(300)]))
+    strings = {"".join(rng.choices("bcdfghjkqwxyz", k=6)) for _ in range(3000)}  # made up for the test
+    likely, odd, long, *others = [r.score for r in language_model.text_scores(table(["kalokalo", "xqxqzjzj", "x" * 5000, *strings]), model).sort("doc_id").collect()]
+    assert sum(10**s for s in others) < 1
+    assert likely > odd + 3 and -math.inf < long < odd
+
+
 def test_rare_words_are_scored_like_frequent_ones(docs, monkeypatch):
     model = language_model.train(docs)
     rounded = lambda: sorted((r.doc_id or -1, r.n_known, round(r.score, 2), round(r.base_score, 4)) for r in language_model.text_scores(docs, model).collect())
