@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm import bpe, decontamination, exact_dedup, language_model, licenses, line_dedup, quality, sharding, simhash, toxicity
 from staylens.llm.labels import held_out
+from staylens.llm.storage import new_folder
 from staylens.llm.workers import share_package
 
 SHARDS = 16
@@ -46,12 +47,17 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
-    """A random shard and slot for every document; row counts of shards differ by one at most."""
-    docs = table(spark, root, "documents")
+    """Write all documents to random shards; shard and slot of each as written. Row counts of shards differ by one at most."""
+    written = sharding.write_shards(table(spark, root, "documents"), f"{new_folder(spark, 'shards')}/rows", SHARDS)
     text = F.coalesce("text", F.lit(""))
-    records = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return sharding.shuffled_shards(records, SHARDS, "size").select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    return written.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

@@ -3,7 +3,8 @@
 Pass one scatters records over buckets by a seeded hash; a bucket holds what one
 task can keep in memory. Pass two puts each bucket in random order (Fisher-Yates,
 which Spark's ``shuffle`` does). The buckets in turn then form one random sequence
-of all records, which is dealt to the shards like cards.
+of all records, which is dealt to the shards like cards. The buckets' row counts are
+taken beforehand, so the records themselves move once.
 """
 
 from __future__ import annotations
@@ -11,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.llm.storage import staged
-
 BUCKET_BYTES = 32 << 20
 
 
@@ -23,28 +22,33 @@ def shuffled_shards(records: DataFrame, shards: int, size: str, seed: int = 0, b
     record's bytes, from which the number of buckets follows (null counts as none).
     Records are scattered by all their columns' values; those that are equal in
     every column are interchangeable. An empty table gives an empty result. Columns
-    named ``shard`` or ``slot`` are replaced.
+    named ``shard`` or ``slot`` are replaced. ``records`` is read several times and
+    must give the same rows each time. Partitions hold ascending buckets.
     """
     records = records.drop("shard", "slot")
     total = records.agg(F.sum(F.col(size).cast("double"))).first()[0] or 0
     buckets = int(total // bucket_bytes) + 1
     row = F.struct(*[F.col(c) for c in records.columns])
     scattered = records.select(row.alias("row"), F.pmod(F.xxhash64(F.lit(seed), row), F.lit(buckets)).alias("bucket"))
-    in_order = F.array_sort(F.collect_list("row"))  # so that the seed alone decides, not the order of arrival
-    shuffled = scattered.groupBy("bucket").agg(F.shuffle(in_order, seed).alias("rows"))
-    placed = staged(shuffled.select("bucket", F.posexplode("rows").alias("place", "row")), "buckets")
-    counts = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    counts = scattered.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.orderBy("bucket")) - F.col("n")
+    in_order = F.array_sort(F.collect_list("row"))  # so that the seed alone decides, not the order of arrival
+    shuffled = scattered.repartitionByRange(buckets, "bucket").groupBy("bucket").agg(F.shuffle(in_order, seed).alias("rows"))
+    placed = shuffled.join(F.broadcast(counts.select("bucket", before.alias("before"))), "bucket")
     position = F.col("before") + F.col("place")
-    return placed.join(counts.select("bucket", before.alias("before")), "bucket").select(
+    return placed.select("before", F.posexplode("rows").alias("place", "row")).select(
         "row.*",
         F.pmod(position, F.lit(shards)).cast("int").alias("shard"),
         F.floor(position / shards).alias("slot"),
     )
 
 
-def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0) -> None:
-    """Write ``docs`` as Parquet, in a folder ``shard=N`` for each shard, in slot order."""
+def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """Write ``docs`` as Parquet, in a folder ``shard=N`` for each shard, and return a reader of it.
+
+    A shard's files, by name, hold its rows in slot order.
+    """
     sized = docs.withColumn("_bytes", F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
-    placed = shuffled_shards(sized, shards, "_bytes", seed).drop("_bytes")
-    placed.repartition(shards, "shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    placed = shuffled_shards(sized, shards, "_bytes", seed, bucket_bytes).drop("_bytes")
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)

@@ -8,15 +8,17 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer as Library
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
-from staylens.llm import bpe, decontamination, exact_dedup, language_model, licenses, line_dedup, quality, sharding, simhash, toxicity
+from staylens.llm import bpe, decontamination, exact_dedup, language_model, licenses, line_dedup, quality, queries, sharding, simhash, toxicity
 from staylens.llm.components import components
 from staylens.llm.labels import held_out
 from staylens.llm.queries import TOKENIZER_FILE
@@ -111,10 +113,22 @@ def test_shards_are_even_gapless_and_repeatable(spark, nothing):
 
 
 def test_written_shards_hold_every_document(spark, docs, corpus, scratch):
-    sharding.write_shards(docs, f"{scratch}/shards", 4)
+    sharding.write_shards(docs, f"{scratch}/shards", 4, bucket_bytes=50_000)
     back = spark.read.parquet(f"{scratch}/shards")
     assert Counter((r.doc_id, r.text) for r in back.collect()) == Counter(corpus)
     assert sorted(r["count"] for r in back.groupBy("shard").count().collect())[0] >= len(corpus) // 4
+    for shard in range(4):
+        files = sorted(Path(scratch, "shards", f"shard={shard}").glob("*.parquet"))
+        slots = [s for f in files for s in pq.read_table(f, partitioning=None)["slot"].to_pylist()]
+        assert len(files) > 1 and slots == list(range(len(slots)))
+
+
+def test_shard_report_comes_from_whole_written_documents(spark, docs, corpus, scratch):
+    docs.select("doc_id", "text").write.parquet(f"{scratch}/documents.parquet")
+    found = queries.shuffled_shards(spark, scratch)
+    assert spark.read.parquet(found.inputFiles()[0].split("/shard=")[0]).where("text is not null").count() == len(corpus) - 1
+    sizes = Counter((r.doc_id, r.size, r.text_crc32) for r in found.collect())
+    assert sizes == Counter((d, len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for d, t in corpus)
 
 
 def test_known_license_sentences_can_be_found():
