@@ -37,6 +37,11 @@ SENTENCES = {
         "licensed under the gnu general public license version 3",
     ],
     "gpl-free": ["this program is free software"],
+    "gpl-terms": [
+        "you can redistribute it and or modify it under the terms of the gnu general public license as published by the"
+        " free software foundation"
+    ],
+    "gpl2-or-later": ["either version 2 of the license or at your option any later version"],
     "gpl3-later": [
         "you can redistribute it and or modify it under the terms of the gnu general public license as published by the"
         " free software foundation either version 3 of the license or at your option any later version"
@@ -75,6 +80,7 @@ RULES = [
     ("Apache-2.0", ["apache2-name"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl3-later"]),
     ("GPL-2.0-or-later", ["gpl-free", "gpl2-later"]),
+    ("GPL-2.0-or-later", ["gpl-free", "gpl-terms", "gpl2-or-later"]),
     ("GPL-3.0-only", ["gpl3-name"]),
     ("CC-BY-NC-4.0", ["cc-by-nc4"]),
     ("CC-BY-4.0", ["cc-by4"]),
@@ -87,9 +93,14 @@ RULES = [
 # Every known sentence holds one of these; texts without them are not cut into sentences.
 MARKS = ("licen", "permi", "software", "redistribut", "copyright", "public domain")
 
-# Sentences end at a line break that follows or precedes a blank line or a full stop, at ; and : and at . ! ?
-# before white space. Single line breaks inside a sentence are white space.
-BOUNDARY = r"(?<=[.!?;:])\s+|\n\s*\n|\n(?=\s*[A-Z0-9*-])"
+# Marks of comments, lists and quotations at the start of a line, and whole lines that name a copyright's holder.
+LINE_MARKS = r"(?m)^(?:[ \t]*(?:/\*+|\*+/?|//+!?|#+|;+|--?(?=\s)|%+|<!--|>+|(?:dnl|REM)\b))+[ \t]*"
+HOLDER = r"(?mi)^[ \t]*copyright[ \t]*(?:\(c\)|©|[0-9]).*$"
+
+# Sentences end at a blank line and at . ! ? ; : before white space. Other line breaks are white space, but a
+# sentence may also follow a line without a full stop, such as a title.
+BOUNDARY = r"(?<=[.!?;:])\s+|\n\s*\n"
+NEW_LINE = r"\n(?=\s*[A-Z0-9])"
 
 
 def sentence_ids(text: Column) -> Column:
@@ -99,10 +110,24 @@ def sentence_ids(text: Column) -> Column:
     marked = F.lit(False)
     for mark in MARKS:
         marked = marked | lowered.contains(mark)
-    likely = F.filter(F.split(text, BOUNDARY), lambda s: F.lower(s).rlike("|".join(MARKS)))
-    plain = F.transform(likely, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-    found = F.filter(F.transform(plain, lambda s: F.try_element_at(known, s)), lambda s: s.isNotNull())
-    return F.when(marked, found).otherwise(F.array().cast("array<string>"))
+    clean = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), LINE_MARKS, ""), HOLDER, "")
+    likely = F.filter(F.split(clean, BOUNDARY), lambda s: F.lower(s).rlike("|".join(MARKS)))
+
+    def looked_up(piece: Column) -> Column:
+        plain = F.trim(F.regexp_replace(F.lower(piece), "[^a-z0-9]+", " "))
+        return F.array_compact(F.array(F.try_element_at(known, plain)))
+
+    def cuts(sentence: Column) -> Column:
+        after_first = F.array(F.substring_index(sentence, "\n", 1), F.regexp_replace(sentence, r"^[^\n]*\n?", ""))
+        return F.array(F.array(sentence), after_first, F.split(sentence, NEW_LINE))
+
+    found = F.transform(likely, lambda s: _longest(F.transform(cuts(s), lambda c: F.flatten(F.transform(c, looked_up)))))
+    return F.when(marked, F.flatten(found)).otherwise(F.array().cast("array<string>"))
+
+
+def _longest(lists: Column) -> Column:
+    """The first of the longest arrays of strings in ``lists``."""
+    return F.reduce(lists, F.array().cast("array<string>"), lambda best, x: F.when(F.size(x) > F.size(best), x).otherwise(best))
 
 
 def matched_licenses(ids: Column) -> Column:

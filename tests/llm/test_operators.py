@@ -155,6 +155,32 @@ def test_license_rules_need_their_sentences_in_order(spark, nothing):
     assert licenses.license_report(nothing).count() == 0
 
 
+def test_wrapped_and_commented_notices_are_found(spark):
+    gpl = """ * Copyright (C) 2001 Some Body
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version."""
+    mit = """MIT License
+
+Copyright (c) 2020 Some Body
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+    texts = [gpl, mit, "/*\n" + "\n".join(f" * {x}" for x in mit.split("\n")) + "\n */", "A title\nMIT License\nMore"]
+    rows = licenses.license_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).sort("doc_id").collect()
+    assert [r.licenses for r in rows] == [["GPL-2.0-or-later"], ["MIT"], ["MIT"], ["MIT"]]
+    assert rows[0].sentence_ids == ["gpl-free", "gpl-terms", "gpl2-or-later"]
+    assert rows[1].sentence_ids == rows[2].sentence_ids == ["mit-name", "mit-grant", "mit-notice"]
+
+
 def test_tokens_equal_the_library_and_decode_to_the_text(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     library = Library.from_file(path)
