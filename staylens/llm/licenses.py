@@ -2,6 +2,8 @@
 
 A text is cut into sentences, each is normalised (lower case, runs of other than
 letters and digits become one space) and looked up among known licence sentences.
+Sentences that put something under a licence, titles and SPDX lines are looked up by
+the licence's name.
 The identifiers found, in order, are matched against rules: a licence applies when
 its rule's identifiers follow each other in the text. All of it is done by Spark
 functions on the row itself, without a shuffle.
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.llm.license_names import FILLERS, KEYS, LICENSES, identifier
+
 # Known licence sentences, normalised, by identifier.
 SENTENCES = {
     "mit-name": ["released under the mit license", "licensed under the mit license", "the mit license", "mit license"],
@@ -41,6 +45,34 @@ SENTENCES = {
         "you can redistribute it and or modify it under the terms of the gnu general public license as published by the"
         " free software foundation"
     ],
+    "lgpl-free": ["this library is free software"],
+    "lgpl-terms": [
+        f"you can redistribute it and or modify it under the terms of the gnu {kind} general public license as published by the"
+        " free software foundation"
+        for kind in ("lesser", "library")
+    ],
+    "agpl-terms": [
+        "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the"
+        " free software foundation"
+    ],
+    "lgpl21-or-later": ["either version 2 1 of the license or at your option any later version"],
+    "gpl3-or-later": ["either version 3 of the license or at your option any later version"],
+    "gpl2-only": ["version 2 of the license"],
+    "lgpl3-later": [
+        "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the"
+        " free software foundation either version 3 of the license or at your option any later version"
+    ],
+    "agpl3-later": [
+        "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the"
+        " free software foundation either version 3 of the license or at your option any later version"
+    ],
+    "mpl2-notice": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
+    "isc-grant": [
+        f"permission to use copy modify and {x}distribute this software for any purpose with or without fee is hereby granted"
+        " provided that the above copyright notice and this permission notice appear in all copies"
+        for x in ("", "or ")
+    ],
+    "unlicense-notice": ["this is free and unencumbered software released into the public domain"],
     "gpl2-or-later": ["either version 2 of the license or at your option any later version"],
     "gpl3-later": [
         "you can redistribute it and or modify it under the terms of the gnu general public license as published by the"
@@ -81,15 +113,28 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl-free", "gpl3-later"]),
     ("GPL-2.0-or-later", ["gpl-free", "gpl2-later"]),
     ("GPL-2.0-or-later", ["gpl-free", "gpl-terms", "gpl2-or-later"]),
-    ("GPL-3.0-only", ["gpl3-name"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc4"]),
-    ("CC-BY-4.0", ["cc-by4"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa4"]),
-    ("CC0-1.0", ["cc0"]),
+    ("GPL-3.0-or-later", ["gpl-free", "gpl-terms", "gpl3-or-later"]),
+    ("GPL-2.0-only", ["gpl-free", "gpl-terms", "gpl2-only"]),
+    ("LGPL-2.0-or-later", ["lgpl-free", "lgpl-terms", "gpl2-or-later"]),
+    ("LGPL-2.1-or-later", ["lgpl-free", "lgpl-terms", "lgpl21-or-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-terms", "gpl3-or-later"]),
+    ("LGPL-3.0-or-later", ["lgpl3-later"]),
+    ("AGPL-3.0-or-later", ["agpl-terms", "gpl3-or-later"]),
+    ("AGPL-3.0-or-later", ["agpl3-later"]),
+    ("MPL-2.0", ["mpl2-notice"]),
+    ("ISC", ["isc-grant"]),
+    ("Unlicense", ["unlicense-notice"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    *((name, [identifier(name)]) for name in LICENSES if name not in ("MIT", "Apache-2.0")),
 ]
 
+# A sentence that puts something under a licence, or is a licence's title; the group is the name.
+_ABOUT = r"(?: (?:see|please see|refer to|for (?:more )?details|which|june|january|\d+ (?:june|november|february)) .*| january 2004| at your option| the license)*$"
+NOTICE = r"^(?!.*\b(?:not|never|no longer|formerly)\b)(?:\w+ ){0,8}?(?:licen[sc]ed|released|distributed|available|published|provided|covered|dedicated)(?: \w+){0,4}? under (.+?)" + _ABOUT
+TITLE = r"^((?:\w+ ){0,9}?(?:licen[sc]e|unlicense)\b.*?)" + _ABOUT
+SPDX = r"(?s)spdx-license-identifier:\s*([^\n]*)"
+
 # Every known sentence holds one of these; texts without them are not cut into sentences.
 MARKS = ("licen", "permi", "software", "redistribut", "copyright", "public domain")
 
@@ -99,13 +144,13 @@ HOLDER = r"(?mi)^[ \t]*copyright[ \t]*(?:\(c\)|©|[0-9]).*$"
 
 # Sentences end at a blank line and at . ! ? ; : before white space. Other line breaks are white space, but a
 # sentence may also follow a line without a full stop, such as a title.
-BOUNDARY = r"(?<=[.!?;:])\s+|\n\s*\n"
+BOUNDARY = r"(?<=[.!?;:])(?<!(?i:identifier:))(?<!(?i:\bv\.))\s+|\n\s*\n"
 NEW_LINE = r"\n(?=\s*[A-Z0-9])"
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known licence sentences in ``text``, in order; empty if it has none."""
-    known = F.create_map(*[F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)])
+    known = F.create_map(*[F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)], *[F.lit(x) for pair in KEYS.items() for x in pair])
     lowered = F.lower(text)
     marked = F.lit(False)
     for mark in MARKS:
@@ -115,7 +160,12 @@ def sentence_ids(text: Column) -> Column:
 
     def looked_up(piece: Column) -> Column:
         plain = F.trim(F.regexp_replace(F.lower(piece), "[^a-z0-9]+", " "))
-        return F.array_compact(F.array(F.try_element_at(known, plain)))
+        name = F.coalesce(F.nullif(F.regexp_extract(plain, NOTICE, 1), F.lit("")), F.regexp_extract(plain, TITLE, 1))
+        names = F.array(F.array(name), F.split(name, " (?:and or|and|or) "))
+        spdx = F.regexp_extract_all(F.regexp_extract(F.lower(piece), SPDX, 1), F.lit("([a-z0-9.+-]+)"), 1)
+        key = lambda n: F.concat(F.lit("name "), F.trim(F.regexp_replace(n, FILLERS, "")))
+        keys = F.concat(F.array(F.array(plain)), F.transform(names, lambda x: F.transform(x, key)), F.array(F.transform(spdx, lambda x: F.concat(F.lit("spdx "), x))))
+        return _longest(F.transform(keys, lambda x: F.array_compact(F.transform(x, lambda k: F.try_element_at(known, k)))))
 
     def cuts(sentence: Column) -> Column:
         after_first = F.array(F.substring_index(sentence, "\n", 1), F.regexp_replace(sentence, r"^[^\n]*\n?", ""))

@@ -21,6 +21,7 @@ import corpus_pipeline
 from staylens.llm import bpe, decontamination, exact_dedup, language_model, licenses, line_dedup, quality, queries, sharding, simhash, toxicity
 from staylens.llm.components import components
 from staylens.llm.labels import held_out
+from staylens.llm.license_names import KEYS
 from staylens.llm.queries import TOKENIZER_FILE
 from staylens.llm.words import blocks, distinct, runs, tallied
 
@@ -134,7 +135,7 @@ def test_shard_report_comes_from_whole_written_documents(spark, docs, corpus, sc
 def test_known_license_sentences_can_be_found():
     forms = [f for forms in licenses.SENTENCES.values() for f in forms]
     assert len(forms) == len(set(forms)) and all(any(m in f for m in licenses.MARKS) for f in forms)
-    assert {part for _, rule in licenses.RULES for part in rule} == set(licenses.SENTENCES)
+    assert {part for _, rule in licenses.RULES for part in rule} == set(licenses.SENTENCES) | set(KEYS.values())
 
 
 def test_license_rules_need_their_sentences_in_order(spark, nothing):
@@ -181,6 +182,30 @@ copies or substantial portions of the Software."""
     assert rows[1].sentence_ids == rows[2].sentence_ids == ["mit-name", "mit-grant", "mit-notice"]
 
 
+def test_usual_notices_and_spdx_lines_are_found(spark):
+    notices = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.": ["MIT"],
+        "// SPDX-License-Identifier: MIT\nint x;": ["MIT"],
+        "# SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0-only"],
+        "SPDX-License-Identifier: (Apache-2.0 OR MIT)": ["MIT", "Apache-2.0"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["MIT", "Apache-2.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "This work is licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License.": ["CC-BY-ND-3.0"],
+        "Licensed under CC BY-SA 2.5": ["CC-BY-SA-2.5"],
+        "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007": ["AGPL-3.0-only"],
+        "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+        "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.": ["LGPL-2.1-or-later"],
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+        "copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "This project is not licensed under the MIT License.": None,
+    }
+    found = licenses.license_report(spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string"))
+    got = {r.doc_id: r.licenses for r in found.collect()}
+    assert {t: got.get(k) for k, t in enumerate(notices)} == notices
+
+
 def test_tokens_equal_the_library_and_decode_to_the_text(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     library = Library.from_file(path)
