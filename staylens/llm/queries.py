@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import bpe, decontamination, exact_dedup, language_model, licenses, line_dedup, quality, sharding, simhash, toxicity
+from staylens.llm import bpe, decontamination, exact_dedup, language_model, licenses, line_dedup, quality, sharding, simhash, top_k, toxicity
 from staylens.llm.labels import held_out
 from staylens.llm.storage import new_folder
+from staylens.llm.token_alignment import Alignment
+from staylens.llm.vectors import whole_vectors
 from staylens.llm.workers import share_package
 
 SHARDS = 16
@@ -17,6 +19,9 @@ SIMHASH_WORDS, SIMHASH_BITS = 3, 3
 GOOD, TOXIC = 0.3, 0.5  # least scores
 LANGUAGE_MODEL_FOLDS = 10
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
+QUERY_STEP = 50  # every 50th vec_id is searched for
+NEIGHBOURS = 5
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -108,3 +113,16 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its SimHash fingerprint and its group of near-duplicates."""
     found = simhash.near_duplicates(table(spark, root, "documents"), SIMHASH_WORDS, SIMHASH_BITS)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ``NEIGHBOURS`` embeddings with the highest inner product with each searched one, exactly."""
+    vectors = whole_vectors(table(spark, root, "embeddings"))
+    return top_k.top_k(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0), NEIGHBOURS)
+
+
+def token_alignment(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How the byte-level tokenizer's tokens and those of the sentence-piece model cover every document."""
+    files = folder or os.environ["TOKENIZER_DIR"]
+    both = Alignment(spark, os.path.join(files, TOKENIZER_FILE), os.path.join(files, PIECES_FILE))
+    return both.report(table(spark, root, "documents"))
