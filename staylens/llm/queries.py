@@ -99,9 +99,9 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines that an earlier document, or an earlier place, already has."""
-    return line_dedup.repeated_lines(table(spark, root, "documents")).drop("text_key")
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every occurrence of passages that several places of the documents share; the first ones are kept."""
+    return line_dedup.repeated_passages(table(spark, root, "documents")).drop("text_key")
 
 
 def license_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -305,23 +306,62 @@ def test_contained_items_match_brute_force(spark, docs, corpus, nothing):
     assert decontamination.contaminated(docs, nothing.selectExpr("doc_id item_id", "text")).count() == 0
 
 
-def test_repeated_lines_match_a_dictionary(docs, corpus, nothing):
-    seen = defaultdict(set)
-    for d, t in corpus:
-        start = 0
-        for line in (t or "").split("\n"):
-            if len(line.split()) >= 5:
-                seen[" ".join(plain(line).split())].add((-1 if d is None else d, start, len(line)))
-            start += len(line) + 1
-    want = {place for places in seen.values() for place in sorted(places)[1:]}
-    got = {(-1 if r.doc_id is None else r.doc_id, r.start, r.length) for r in line_dedup.repeated_lines(docs).collect()}
-    assert got == want
-    cleaned = line_dedup.without_repeated_lines(docs)
+def runs_of(numbers: set[int]) -> list[list[int]]:
+    """Neighbouring numbers together."""
+    out: list[list[int]] = []
+    for n in sorted(numbers):
+        out = [*out[:-1], [*out[-1], n]] if out and out[-1][-1] == n - 1 else [*out, [n]]
+    return out
+
+
+def sentences(text: str | None) -> list[tuple[int, str]]:
+    """Where each sentence of each line begins, and its text."""
+    out, start = [], 0
+    for line in (text or "").split("\n"):
+        for part in re.split(r"(?<=[^ ][.!?])(?= )", line):
+            if part.split():
+                out.append((start + len(part) - len(part.lstrip()), part.lstrip()))
+            start += len(part)
+        start += 1
+    return out
+
+
+def test_repeated_passages_match_a_dictionary(docs, corpus):
+    """Made-up documents share whole texts, single lines and passages."""
+    texts = {(-1 if d is None else d, t): sentences(t) for d, t in corpus}
+    marked = {key: set(range(len(rows))) for key, rows in texts.items()}
+    words = lambda text: max(len(text.split()), len(text) // line_dedup.WORD_CHARACTERS)
+    size = lambda key, k: words(texts[key][k][1]) * (words(texts[key][k][1]) >= line_dedup.LINE_WORDS)
+    for _ in range(2):
+        seen = defaultdict(list)
+        for key, found in marked.items():
+            for k in found:
+                seen[" ".join(plain(texts[key][k][1]).split())].append((key[0], texts[key][k][0], key[1], key, k))
+        several = {key: {p[4] for places in seen.values() if len(places) > 1 for p in places if p[3] == key} for key in texts}
+        marked = {key: {k for run in runs_of(found) if sum(size(key, k) for k in run) >= line_dedup.LEAST_WORDS for k in run} for key, found in several.items()}
+    first = {min(places)[3:] for places in seen.values()}
+    want = set()
+    for key, found in marked.items():
+        for run in runs_of(found):
+            for kept in (True, False):
+                for part in runs_of({k for k in run if ((key, k) in first) == kept}):
+                    (start, _), (last, text) = texts[key][part[0]], texts[key][part[-1]]
+                    want.add((key[0], start, last + len(text) - start, sum(size(key, k) for k in part), kept))
+    rows = line_dedup.repeated_passages(docs).collect()
+    got = {(-1 if r.doc_id is None else r.doc_id, r.start, r.length, r.words, r.kept) for r in rows}
+    assert got == want and len(rows) == len(got) and {r.kept for r in rows} == {True, False}
+
+
+def test_later_passages_are_cut_from_texts(spark, docs, corpus, nothing):
+    cleaned = line_dedup.without_repeated_passages(docs)
     assert cleaned.columns == docs.columns and cleaned.count() == len(corpus)
     texts = {r.doc_id: r.text for r in cleaned.collect()}
-    shared = corpus[-11][1].split("\n")[0] if corpus[-11][0] else ""
-    assert texts[500] is None and texts[501] == "" and texts[259] == "" and shared not in texts[410]
-    assert line_dedup.repeated_lines(nothing).count() == line_dedup.without_repeated_lines(nothing).count() == 0
+    assert texts[7] == "" and texts[259] == "" and texts[500] is None and texts[501] == ""
+    assert line_dedup.repeated_passages(nothing).count() == line_dedup.without_repeated_passages(nothing).count() == 0
+    passage = "\n\n".join(f"made up line {k} of a passage" for k in range(5))
+    rows = [(1, f"Alone. {passage}\nEnd of one."), (2, f"Here. {passage.upper()}\nmade up line 0 of a passage"), (3, "made up line 1 of a passage\nonly"), (4, "\u6f22" * 300), (5, "x\n" + "\u6f22" * 300)]
+    cut = line_dedup.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert dict(cut.collect()) == {1: f"Alone. {passage}\nEnd of one.", 2: "Here. ", 3: rows[2][1], 4: rows[3][1], 5: "x"}
 
 
 def test_probabilities_of_texts(docs, corpus, nothing):
