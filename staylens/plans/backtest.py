@@ -13,9 +13,9 @@ from staylens.operators import metrics
 from staylens.operators import models as mops
 from staylens.operators import preprocess as pops
 from staylens.operators.quality import TARGET, unusable_columns
-from staylens.plans.feature_build import MAX_MISSING, SOURCE_TABLES
+from staylens.plans.feature_build import MAX_MISSING
 from staylens.plans.features import backfill_features
-from staylens.session import job_dir, source_key
+from staylens.session import run_dir
 from staylens.sources.warehouse import Warehouse
 
 STEP_DAYS = 30  # the length of a label window, so labels of one cutoff end where the next begins
@@ -62,7 +62,7 @@ def rolling_origin_backtest(spark: SparkSession, root: str) -> DataFrame:
     Feature rows of all cutoffs are built in one job and stored.
     """
     cutoffs = rolling_cutoffs(fops.calendar_range(Warehouse(spark, root).calendar_day))
-    out = job_dir(spark, "backtest", source_key(spark, root, SOURCE_TABLES))
+    out = run_dir(spark, "backtest")
     rows = backfill_features(spark, root, out, cutoffs)
     with ThreadPoolExecutor(MAX_PARALLEL_FITS) as pool:
         results = list(pool.map(lambda c: judge_cutoff(rows, c), cutoffs[1:]))

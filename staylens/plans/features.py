@@ -12,7 +12,7 @@ from staylens.functions.cleaning import parse_bathrooms
 from staylens.operators import features as ops
 from staylens.operators import portfolio, privacy
 from staylens.operators.backfill import feature_table_at
-from staylens.session import job_dir, source_key
+from staylens.session import run_dir
 from staylens.sources.warehouse import Warehouse
 
 
@@ -145,8 +145,7 @@ def backfill_features(
 
 def multi_cutoff_feature_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The default five weekly cutoffs, written below the shared job folder."""
-    key = source_key(spark, root, ["listing", "host", "neighbourhood", "calendar_day", "review"])
-    return backfill_features(spark, root, job_dir(spark, "feature_backfill", key, ops.DATASET_VERSION))
+    return backfill_features(spark, root, run_dir(spark, "feature_backfill"))
 
 
 def bathrooms_parse(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import integrity
 from staylens.operators import quality as ops
-from staylens.session import job_dir, source_key
+from staylens.session import run_dir
 from staylens.sources.warehouse import WAREHOUSE_TABLES, Warehouse
 
 
@@ -41,7 +41,7 @@ def warehouse_integrity_audit(spark: SparkSession, root: str) -> DataFrame:
     The offending keys themselves are stored below the shared job folder, for mending.
     """
     keys = integrity.offending_keys(**{"calendar" if n == "calendar_day" else n: t for n, t in _tables(spark, root).items()})
-    out = job_dir(spark, "integrity", source_key(spark, root, WAREHOUSE_TABLES))
-    keys.write.mode("overwrite").partitionBy("check_name").parquet(out)
+    out = run_dir(spark, "integrity")
+    keys.write.partitionBy("check_name").parquet(out)
     stored = spark.read.schema(keys.schema).parquet(out)
     return integrity.integrity_summary(stored)

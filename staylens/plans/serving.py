@@ -17,8 +17,8 @@ from staylens.operators import preprocess as pops
 from staylens.operators import requests as rq
 from staylens.operators.drift import population_stability
 from staylens.plans.experiments import serving_model
-from staylens.plans.feature_build import SOURCE_TABLES, published_features
-from staylens.session import job_dir, source_key
+from staylens.plans.feature_build import published_features
+from staylens.session import run_dir
 from staylens.sources.warehouse import Warehouse
 
 THRESHOLD = 0.5
@@ -46,7 +46,6 @@ def predictions(model, pre, scored_input: DataFrame, threshold: float = THRESHOL
     out = mops.score(model, pre.transform(scored_input), threshold)
     return (
         out.withColumn("probability", F.col("score"))
-        .withColumn("prediction", (F.col("probability") >= F.lit(threshold)).cast("int"))
         .withColumn("prediction_label", F.when(F.col("prediction") == 1, POSITIVE).otherwise(NEGATIVE))
         .withColumn("threshold", F.lit(float(threshold)))
     )
@@ -87,22 +86,17 @@ def run_batch_scoring(
     outputs are made from the stored result. Returns the union of both outputs.
     """
     model, pre, _, _ = serving_model(spark, root)
-    validated_records(Warehouse(spark, root).score_request).write.mode("overwrite").parquet(f"{out_root}/validated")
+    validated_records(Warehouse(spark, root).score_request).write.parquet(f"{out_root}/validated")
     checked = spark.read.parquet(f"{out_root}/validated")
     accepted, rejected = score_records(checked, model, pre, threshold)
-    accepted.write.mode("overwrite").parquet(f"{out_root}/accepted")
-    rejected.write.mode("overwrite").parquet(f"{out_root}/quarantine")
+    accepted.write.parquet(f"{out_root}/accepted")
+    rejected.write.parquet(f"{out_root}/quarantine")
     return spark.read.parquet(f"{out_root}/accepted").unionByName(spark.read.parquet(f"{out_root}/quarantine"))
 
 
-def scoring_key(spark: SparkSession, root: str) -> str:
-    """Fingerprint of the tables a scoring job reads: warehouse, feature inputs and request log."""
-    return source_key(spark, root, [*SOURCE_TABLES, "score_request"])
-
-
 def batch_request_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Score the logged requests with the serving model, quarantining rejects."""
-    return run_batch_scoring(spark, root, job_dir(spark, "request_scoring", scoring_key(spark, root)))
+    return run_batch_scoring(spark, root, run_dir(spark, "request_scoring"))
 
 
 def request_responses(checked: DataFrame, model, pre, threshold: float = THRESHOLD) -> DataFrame:
@@ -129,8 +123,8 @@ def request_responses(checked: DataFrame, model, pre, threshold: float = THRESHO
 def scoring_responses(spark: SparkSession, root: str) -> DataFrame:
     """Answer each logged request once, refusing a whole batch for one bad record."""
     model, pre, _, _ = serving_model(spark, root)
-    out = job_dir(spark, "request_responses", scoring_key(spark, root))
-    validated_records(Warehouse(spark, root).score_request).write.mode("overwrite").parquet(out)
+    out = run_dir(spark, "request_responses")
+    validated_records(Warehouse(spark, root).score_request).write.parquet(out)
     return request_responses(spark.read.parquet(out), model, pre)
 
 
@@ -159,6 +153,6 @@ def listing_demand_scores(spark: SparkSession, root: str, threshold: float = THR
     scored = predictions(model, pre, inputs, threshold).select(
         "listing_id", "cutoff_date", "prediction", "prediction_label", "probability", "threshold"
     )
-    out = job_dir(spark, "listing_scores", scoring_key(spark, root))
-    scored.write.mode("overwrite").partitionBy("cutoff_date").parquet(out)
+    out = run_dir(spark, "listing_scores")
+    scored.write.partitionBy("cutoff_date").parquet(out)
     return spark.read.parquet(out).select("listing_id", "prediction", "prediction_label", "probability", "threshold")

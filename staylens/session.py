@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,6 +102,11 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "staylens", __version__, *parts])
 
 
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of a job, so that results of earlier runs stay readable."""
+    return job_dir(spark, job, uuid.uuid4().hex)
+
+
 def path_key(root: str) -> str:
     """A short key for a root folder's path, whatever it holds."""
     return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]

@@ -55,8 +55,8 @@ def test_stream_scores_only_requests_of_new_files(spark, scratch, monkeypatch):
     assert out == request_scoring.stream_dir(spark, scratch)
     second = request_scoring.streaming_request_scoring(spark, scratch)
     assert {r.request_id: r.status for r in second.collect()} == {1: "accepted", 2: "accepted", 3: "rejected", 4: "accepted"}
-    batches = spark.read.parquet(f"{out}/accepted").groupBy("batch_id").count().collect()
-    assert sorted(r["count"] for r in batches if r["count"]) == [1, 2]
+    batches = spark.read.parquet(f"{out}/deliveries").groupBy("batch_id").count().collect()
+    assert sorted(r["count"] for r in batches) == [2, 3]
 
 
 def test_csv_copies_equal_their_source(spark, scratch):
