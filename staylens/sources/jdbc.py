@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+RANGE_ROWS = 100_000  # rows that one task reads, about
+BINS = 256  # stretches of keys counted in one query
+
 
 def key_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict | None = None) -> tuple:
     """Least and greatest value of ``column``, computed by the database (one row)."""
@@ -14,6 +17,41 @@ def key_bounds(spark: SparkSession, url: str, table: str, column: str, propertie
     return row[0], row[1]
 
 
+def key_ranges(
+    spark: SparkSession, url: str, table: str, column: str, rows: int = RANGE_ROWS, properties: dict | None = None
+) -> list[str]:
+    """WHERE clauses for ranges of a whole-number ``column`` that hold about ``rows`` rows each, NULL keys included.
+
+    The database counts its rows in ``BINS`` equal stretches of the keys, and crowded
+    stretches again in finer ones. So ranges are even for keys of mixed magnitude too,
+    and their number follows the table's size. One key is never split.
+    """
+    low, high = key_bounds(spark, url, table, column, properties)
+    if low is None:
+        return ["1 = 1"]
+    counts, todo = {}, [(int(low), int(high))]  # first key of each stretch: its rows
+    while todo:
+        low, high = todo.pop()
+        width = (high - low) // BINS + 1
+        bins = f"(SELECT FLOOR(({column} - {low}) / {width}) AS bin FROM {table} WHERE {column} BETWEEN {low} AND {high}) bins"
+        for bin_number, n in spark.read.jdbc(url, f"(SELECT bin, COUNT(*) AS n FROM {bins} GROUP BY bin) counts", properties=properties or {}).collect():
+            first = low + int(bin_number) * width
+            if n > rows and width > 1:
+                todo.append((first, min(first + width - 1, high)))
+            else:
+                counts[first] = n
+    starts, held = [], rows
+    for first in sorted(counts):
+        if held + counts[first] > rows:
+            starts.append(first)
+            held = 0
+        held += counts[first]
+    inner = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(starts[1:], starts[2:])]
+    if len(starts) == 1:
+        return ["1 = 1"]
+    return [f"{column} < {starts[1]} OR {column} IS NULL", *inner, f"{column} >= {starts[-1]}"]
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,

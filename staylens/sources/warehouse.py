@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from staylens.sources.jdbc import read_jdbc
+from staylens.sources.jdbc import key_ranges, read_jdbc
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -125,13 +125,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     ``FileNotFoundError`` naming the path.
 
     A ``root`` that is a JDBC address names a database with a table of each name.
-    Those are read in parallel ranges of their first id column, with the same
-    schema; only the columns and rows that a job asks for are fetched.
+    Those are read in parallel ranges of their first id column, of about equal numbers of
+    rows, with the same schema; only the columns and rows that a job asks for are fetched.
     """
     if root.startswith("jdbc:"):
         fields = SCHEMAS[name].fields
         ids = [f.name for f in fields if isinstance(f.dataType, (T.LongType, T.IntegerType)) and f.name.endswith("_id")]
-        rows = read_jdbc(spark, root, name, partition_column=ids[0] if ids else None)
+        rows = read_jdbc(spark, root, name, predicates=key_ranges(spark, root, name, ids[0]) if ids else None)
         return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
     path = table_path(root, name)
     schema = SCHEMAS[name]
