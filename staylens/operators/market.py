@@ -152,6 +152,27 @@ def market_summary(
     return out.select(*SUMMARY_COLUMNS)
 
 
+def calendar_days(calendar: DataFrame) -> DataFrame:
+    """Calendar rows and available ones per listing and date."""
+    return calendar.groupBy("listing_id", "date").agg(F.count(F.lit(1)).alias("days"), F.sum(available_flag()).cast("bigint").alias("available_days"))
+
+
+def summary_of_totals(listing: DataFrame, totals: DataFrame, recent: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """``market_summary`` from added-up facts instead of calendar and review rows.
+
+    ``totals`` has days, available_days and total_reviews per listing over all dates;
+    ``recent`` has ``calendar_days`` of the recent window at least.
+    """
+    share = F.try_divide(F.col("available_days").cast("double"), F.col("days"))
+    in_window = recent.where(F.col("date") >= F.lit(recent_start(as_of))).groupBy("listing_id")
+    recent_rates = in_window.agg(F.sum("days").alias("days"), F.sum("available_days").alias("available_days"))
+    rates = totals.select("listing_id", share.alias("availability_365_rate")).join(
+        recent_rates.select("listing_id", share.alias("availability_30_rate")), "listing_id", "left"
+    )
+    out = _summarise(listing, rates, totals.select("listing_id", "total_reviews"), ["availability_30_rate", "availability_365_rate"])
+    return out.select(*SUMMARY_COLUMNS)
+
+
 def approximate_market_summary(
     listing: DataFrame, calendar: DataFrame, review: DataFrame, as_of=DEFAULT_AS_OF, accuracy: int = 10_000
 ) -> DataFrame:

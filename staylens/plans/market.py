@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import market as ops
-from staylens.operators import portfolio
+from staylens.operators import occupancy, portfolio
+from staylens.operators.features import calendar_range, resolve_cutoff
 from staylens.operators.quality import market_summary_checks
 from staylens.session import job_dir, path_key, source_key
 from staylens.sources.summary_store import SnapshotStore
@@ -60,6 +61,18 @@ def top_neighbourhoods(spark: SparkSession, root: str, k: int = 10, as_of=ops.DE
     return ops.top_neighbourhoods(market_summary(spark, root, as_of), k)
 
 
+def listing_occupancy_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Every unbroken run of unavailable days per listing."""
+    return occupancy.occupancy_spells(Warehouse(spark, root).calendar_day)
+
+
+def time_to_booking_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Per neighbourhood, the share of open listings still without an unavailable day after each day from the cutoff."""
+    w = Warehouse(spark, root)
+    cutoff = resolve_cutoff(calendar_range(w.calendar_day))["cutoff_date"]
+    return occupancy.booking_curve(w.listing, w.calendar_day, cutoff)
+
+
 def neighbourhood_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-neighbourhood statistics of the raw listings export."""
     return ops.neighbourhood_stats(Warehouse(spark, root).raw_listings)
