@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Library
 from xxhash import xxh64_intdigest
 
@@ -125,6 +126,15 @@ def test_written_shards_hold_every_document(spark, docs, corpus, scratch):
         assert len(files) > 1 and slots == list(range(len(slots)))
 
 
+def test_equal_rows_spread_over_all_buckets(spark, scratch):
+    """Made-up rows, most of them equal in every column, with a column named like a size."""
+    rows = spark.range(6000).selectExpr("if(id < 5000, 0, id) doc_id", "'same text' text", "7 _bytes")
+    placed = sharding.write_shards(rows, f"{scratch}/equal", 3, bucket_bytes=6000)
+    assert placed.where("_bytes = 7").count() == 6000 and {r["count"] for r in placed.groupBy("shard").count().collect()} == {2000}
+    buckets = sharding.shuffled_shards(rows, 3, F.lit(10), bucket_bytes=6000).where("doc_id = 0").groupBy(F.spark_partition_id()).count().collect()
+    assert len(buckets) > 5 and max(r["count"] for r in buckets) < 1000
+
+
 def test_shard_report_comes_from_whole_written_documents(spark, docs, corpus, scratch):
     docs.select("doc_id", "text").write.parquet(f"{scratch}/documents.parquet")
     found = queries.shuffled_shards(spark, scratch)
@@ -283,27 +293,36 @@ def test_components_of_chains_and_stars(spark):
     assert got == {k: 100 for k in range(100, 161)} | {k: -5 for k in [-5, 7, *range(300, 500)]}
 
 
-def test_contained_items_match_brute_force(spark, docs, corpus, nothing):
+def test_contained_items_match_brute_force(spark, docs, corpus, nothing, monkeypatch):
     rng = random.Random(8)
     texts = [prose(rng, n) for n in (6, 14, 30, 60)]
     near = texts[3].split()
     near[20] = "changed"
     long = prose(rng, 3000)
-    extra = [(900, long + " " + texts[2] + " " + long), (901, "Intro. " + " ".join(near)), (902, " ".join(texts[1].split()[:9])), (903, "only three words")]
-    items = [*enumerate(texts), (10, texts[2]), (11, None), (12, ""), (13, "Only three  words"), (None, texts[0])]
+    extra = [(900, long + " " + texts[2] + " " + long), (901, "Intro. " + " ".join(near)), (902, " ".join(texts[1].split()[:9])), (903, "only three words"), (906, f"{long} ONLY three\nwords more"), (907, "only three wordsmiths"), (908, "b only three")]
+    items = [*enumerate(texts), (10, texts[2]), (11, None), (12, ""), (13, "Only three  words"), (14, "only"), (None, texts[0])]
     extra.append((904, texts[0]))
     rows = docs.select("doc_id", "text").union(spark.createDataFrame(extra, "doc_id long, text string"))
     want = set()
     for d, t in [*corpus[:100], *extra]:
-        has = decontamination.shingles(t)
         for i, item in items:
             size = len(asked := decontamination.shingles(item))
+            if 0 < len((item or "").split()) < 5:
+                has = {" ".join(item.split()).lower().encode()} if f" {' '.join(item.split())} ".lower() in f" {' '.join((t or '').split())} ".lower() else set()
+            else:
+                has = decontamination.shingles(t)
             if size and len(asked & has) >= 0.8 * size:
                 want.add((d, i, len(asked & has), size))
     found = decontamination.contaminated(rows, spark.createDataFrame(items, "item_id long, text string"))
     assert {tuple(r)[:4] for r in found.collect()} == want
-    assert {(900, 2), (900, 10), (901, 3), (903, 13), (904, None)} <= {w[:2] for w in want} and not any(w[0] == 902 for w in want)
+    assert {(900, 2), (900, 10), (901, 3), (903, 13), (904, None), (906, 13), (906, 14), (908, 14)} <= {w[:2] for w in want} and not any(w[0] == 902 for w in want)
     assert decontamination.contaminated(docs, nothing.selectExpr("doc_id item_id", "text")).count() == 0
+    items = spark.createDataFrame(items, "item_id long, text string")
+    clean = {r.doc_id for r in decontamination.without_leaks(rows, items).collect()}
+    monkeypatch.setattr(decontamination, "BLOCK_OF_ITEMS", 200)
+    assert {tuple(r)[:4] for r in decontamination.contaminated(rows, items).collect()} == want
+    assert {r.doc_id for r in decontamination.without_leaks(rows, items).collect()} == clean
+    assert clean & {900, 901, 903, 904, 906, 907} == {903, 906, 907}
 
 
 def runs_of(numbers: set[int]) -> list[list[int]]:
