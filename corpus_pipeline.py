@@ -16,13 +16,13 @@ from staylens.llm.storage import staged
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below the threshold."""
+    """Documents whose toxicity score is below the threshold; null and empty texts are scored like any other."""
     weights = toxicity.train(docs, table(spark, sf_dir, "labels"))
     return docs.where(toxicity.toxicity(docs["text"], docs, weights) < TOXIC)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each distinct text."""
+    """One document of each distinct text; null and empty texts count as equal."""
     return exact_dedup.drop_exact_copies(docs)
 
 
@@ -37,13 +37,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    items = table(spark, sf_dir, "benchmark")
-    return docs.where(F.size(decontamination.contained_items(docs["text"], items)) == 0)
+    """Documents that contain no benchmark item of five words or more; null and empty texts stay."""
+    return decontamination.without_leaks(docs, table(spark, sf_dir, "benchmark"))
 
 
 def add_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each text (little-endian unsigned 32-bit integers) and their number."""
+    """Token ids of each text (little-endian unsigned 32-bit integers) and their number; null and empty texts have none."""
     encoded = docs.withColumn("token_ids", tokenizer(spark).encode(docs["text"]))
     return encoded.withColumn("n_tokens", F.floor(F.octet_length("token_ids") / 4))
 
