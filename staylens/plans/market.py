@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import market as ops
-from staylens.operators import occupancy, portfolio
+from staylens.operators import co_reviews, occupancy, portfolio
 from staylens.operators.features import calendar_range, resolve_cutoff
 from staylens.operators.quality import market_summary_checks
 from staylens.session import job_dir, path_key, source_key
@@ -73,6 +73,11 @@ def time_to_booking_curve(spark: SparkSession, root: str) -> DataFrame:
     return occupancy.booking_curve(w.listing, w.calendar_day, cutoff)
 
 
+def co_reviewed_listings(spark: SparkSession, root: str, least_shared: int = 2, least_similarity: float = 0.1) -> DataFrame:
+    """Pairs of listings that largely the same guests reviewed."""
+    return co_reviews.co_reviewed(Warehouse(spark, root).review, least_shared, least_similarity)
+
+
 def neighbourhood_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-neighbourhood statistics of the raw listings export."""
     return ops.neighbourhood_stats(Warehouse(spark, root).raw_listings)
