@@ -199,24 +199,19 @@ def column_usability(df: DataFrame, max_missing: float = 0.95, protected=PROTECT
     """Missing rate and distinct count (NULL counted as a value) of each unprotected column.
 
     A column is dropped when more than ``max_missing`` of it is NULL or when it
-    holds at most one distinct value. One aggregation computes all columns.
+    holds at most one distinct value. Values are counted per column before they are
+    shuffled, so only distinct ones move. Without rows, rates and counts are NULL.
     """
-    cols = [c for c in df.columns if c not in set(protected)]
-    if not cols:
-        return df.sparkSession.createDataFrame(
-            [], "column_name string, missing_rate double, distinct_values bigint, dropped boolean"
-        )
-    aggs = []
-    for c in cols:
-        ref = F.col(f"`{c}`")
-        aggs.append(F.avg(F.when(ref.isNull(), 1.0).otherwise(0.0)).alias(f"m__{c}"))
-        aggs.append(
-            (F.count_distinct(ref) + F.max(F.when(ref.isNull(), 1).otherwise(0))).alias(f"d__{c}")
-        )
-    stats = df.agg(*aggs)
-    stack = ", ".join(f"'{c}', `m__{c}`, CAST(`d__{c}` AS BIGINT)" for c in cols)
-    out = stats.selectExpr(f"stack({len(cols)}, {stack}) AS (column_name, missing_rate, distinct_values)")
-    return out.withColumn(
+    kinds = {f.name: f.dataType for f in df.schema.fields if f.name not in set(protected)}
+    listed = df.sparkSession.createDataFrame([(c,) for c in kinds], "column_name string")
+    fractional = (T.DoubleType, T.FloatType)
+    text = lambda c, kind: (F.col(f"`{c}`") + F.lit(0.0) if isinstance(kind, fractional) else F.col(f"`{c}`")).cast("string")  # -0.0 equals 0.0
+    cells = [F.struct(F.lit(c).alias("column_name"), text(c, kind).alias("value")) for c, kind in kinds.items()]
+    cells = cells or [F.struct(F.lit("").alias("column_name"), F.lit("").alias("value"))]
+    counts = df.select(F.inline(F.array(*cells))).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    missing = F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)) / F.sum("n")
+    stats = counts.groupBy("column_name").agg(missing.alias("missing_rate"), F.count(F.lit(1)).alias("distinct_values"))
+    return listed.join(stats, "column_name", "left").withColumn(
         "dropped", (F.col("missing_rate") > F.lit(max_missing)) | (F.col("distinct_values") <= 1)
     )
 

@@ -18,7 +18,7 @@ from staylens.operators import features as fops
 from staylens.operators import quality as qops
 from staylens.operators.privacy import pii_audit
 from staylens.plans.features import feature_table
-from staylens.session import job_dir, source_key
+from staylens.session import job_dir, run_dir, source_key
 from staylens.sources.feature_store import FeatureStore
 from staylens.sources.warehouse import Warehouse
 
@@ -89,8 +89,9 @@ def build_feature_dataset(
 ) -> DataFrame:
     """Build and publish one version; returns the published rows.
 
-    The feature table is written once, as the version's draft, which usability
-    statistics, checks and the published copies read.
+    The feature table is written once, as the build's draft, which usability
+    statistics, checks and the published copies read. Each build has a new folder, so
+    rows of earlier ones stay readable, and readers see it only when it is complete.
     """
     w = Warehouse(spark, root)
     dates = fops.resolve_cutoff(fops.date_ranges(w.calendar_day, w.review), past, future)
@@ -100,20 +101,21 @@ def build_feature_dataset(
         past=past, future=future, threshold=threshold,
     )
     store = store_for(spark, root, store_root)
-    table = store.draft(table, dataset_version)
+    build = store.new_build(dataset_version)
+    table = store.draft(table, build)
     dropped = qops.unusable_columns(table, max_missing)
     pruned = table.drop(*dropped)
     checks = qops.feature_table_checks(pruned).first()
     if not checks["passed"]:
         raise FeatureChecksFailed(f"feature table checks failed: {checks.asDict()}")
 
-    store.write_dataset(pruned, dataset_version)
-    published = store.load(dataset_version)
+    store.write_dataset(pruned, build)
+    published = store.load(build)
 
     labels = fops.demand_labels(w.calendar_day, [cutoff], future, threshold)
     report = validation_report(published, labels)
-    store.write_frame_document(report, dataset_version, "validation_report.json")
-    store.write_table(pii_audit(spark, published.columns), dataset_version, "pii_audit.csv")
+    store.write_frame_document(report, build, "validation_report.json")
+    store.write_table(pii_audit(spark, published.columns), build, "pii_audit.csv")
     counts = published.agg(F.count(F.lit(1)).alias("n")).first()
     store.write_document(
         {
@@ -135,9 +137,10 @@ def build_feature_dataset(
             "model_input_count": len(qops.model_input_columns(published.columns)),
             "columns": published.columns,
         },
-        dataset_version,
+        build,
         "metadata.json",
     )
+    store.publish(dataset_version, build)
     return published
 
 
@@ -198,8 +201,9 @@ def unusable_column_drop(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pruned_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table without its unusable columns."""
-    table = feature_table(spark, root)
+    """The feature table without its unusable columns, stored once for all who read it."""
+    store = FeatureStore(spark, run_dir(spark, "pruned_features"))
+    table = store.draft(feature_table(spark, root), fops.DATASET_VERSION)
     return table.drop(*qops.unusable_columns(table, MAX_MISSING))
 
 
@@ -222,7 +226,7 @@ def feature_validation_report(spark: SparkSession, root: str) -> DataFrame:
     """The validation report published with version 'v1'."""
     published_features(spark, root)
     store = store_for(spark, root)
-    return spark.read.schema(VALIDATION_REPORT_SCHEMA).json(store.path(fops.DATASET_VERSION, "validation_report.json"))
+    return spark.read.schema(VALIDATION_REPORT_SCHEMA).json(store.path(store.current(fops.DATASET_VERSION), "validation_report.json"))
 
 
 def pii_audit_report(spark: SparkSession, root: str) -> DataFrame:

@@ -1,21 +1,26 @@
 """Versioned feature datasets: Parquet and CSV copies plus side documents.
 
-Layout below the store root, one folder per version::
-
-    <root>/<version>/data.parquet        the dataset
-    <root>/<version>/data.csv            the same rows as CSV with a header
-    <root>/<version>/metadata.json       one JSON document
-    <root>/<version>/validation_report.json
-    <root>/<version>/pii_audit.csv
-
-Writing a version replaces only that version's folders. Loading prefers
-Parquet and falls back to CSV read with the declared types, so both copies
-give equal rows.
+Layout below the store root, one folder per version and one below it per build::
+
+    <root>/<version>/published           names of the complete builds, oldest to newest by name
+    <root>/<version>/<build>/data.parquet        the dataset
+    <root>/<version>/<build>/data.csv            the same rows as CSV with a header
+    <root>/<version>/<build>/metadata.json       one JSON document
+    <root>/<version>/<build>/validation_report.json
+    <root>/<version>/<build>/pii_audit.csv
+
+A build never touches the files of another. Readers get the newest published one, so
+they never see a half-written version, and rows loaded before a rebuild stay readable.
+A version copied from elsewhere may hold its files directly in its own folder.
+Loading prefers Parquet and falls back to CSV read with the declared types, so both
+copies give equal rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,23 +83,42 @@ class FeatureStore:
         self.root = root.rstrip("/")
 
     def path(self, version: str, name: str) -> str:
+        """Where a file of a version, or of one build of it, lies."""
         return f"{self.root}/{version}/{name}"
 
     # ------------------------------------------------------------ writing
 
+    def new_build(self, version: str) -> str:
+        """A new folder for one build of ``version``, to be named in place of the version until it is published."""
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+        return f"{version}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+    def publish(self, version: str, build: str) -> None:
+        """Make a complete build the one that readers of ``version`` get."""
+        row = self.spark.createDataFrame([(build,)], "value string").coalesce(1)
+        row.write.mode("append").text(self.path(version, "published"))
+
+    def current(self, version: str) -> str:
+        """The newest published build of ``version``, or the version's own folder when there is none."""
+        try:
+            newest = self.spark.read.text(self.path(version, "published")).agg(F.max("value")).first()[0]
+        except AnalysisException as exc:
+            if not _missing(exc):
+                raise
+            newest = None
+        return newest or version
+
     def write_dataset(self, df: DataFrame, version: str) -> None:
-        df.write.mode("overwrite").parquet(self.path(version, "data.parquet"))
+        df.write.parquet(self.path(version, "data.parquet"))
         write_csv(df, self.path(version, "data.csv"))
 
     def write_document(self, doc: dict, version: str, name: str) -> None:
         text = json.dumps(doc, default=str, sort_keys=True)
-        self.spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(
-            self.path(version, name)
-        )
+        self.spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(self.path(version, name))
 
     def write_frame_document(self, df: DataFrame, version: str, name: str) -> None:
         """Write a small DataFrame (a report) as JSON lines."""
-        df.coalesce(1).write.mode("overwrite").json(self.path(version, name))
+        df.coalesce(1).write.json(self.path(version, name))
 
     def write_table(self, df: DataFrame, version: str, name: str) -> None:
         write_csv(df.coalesce(1), self.path(version, name))
@@ -102,7 +126,7 @@ class FeatureStore:
     def draft(self, df: DataFrame, version: str) -> DataFrame:
         """Store unchecked rows apart from the published ones and read them back."""
         path = self.path(version, "draft.parquet")
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     # ------------------------------------------------------------ reading
@@ -114,6 +138,7 @@ class FeatureStore:
 
     def load(self, version: str) -> DataFrame:
         """The version's rows: Parquet if present, else CSV with the declared types."""
+        version, asked = self.current(version), version
         try:
             return self.spark.read.parquet(self.path(version, "data.parquet"))
         except AnalysisException as exc:
@@ -124,17 +149,17 @@ class FeatureStore:
             return self.spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(self.path(version, "data.csv"))
         except AnalysisException as exc:
             if _missing(exc):
-                raise DatasetNotFound(f"feature dataset version {version!r} not found under {self.root}") from exc
+                raise DatasetNotFound(f"feature dataset version {asked!r} not found under {self.root}") from exc
             raise
 
     def exists(self, version: str) -> bool:
-        """Whether the version is complete: its metadata document is written last."""
+        """Whether the version is complete and published."""
         return bool(self.metadata(version))
 
     def metadata(self, version: str) -> dict:
         """The metadata document, or ``{}`` when it is missing."""
         try:
-            row = self.spark.read.text(self.path(version, "metadata.json")).first()
+            row = self.spark.read.text(self.path(self.current(version), "metadata.json")).first()
         except AnalysisException as exc:
             if _missing(exc):
                 return {}

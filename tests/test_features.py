@@ -131,6 +131,17 @@ def test_facts_after_cutoff_change_no_input(spark, sf001):
     assert base.select(inputs).exceptAll(changed.select(inputs)).count() == 0
 
 
+def test_rebuild_keeps_earlier_rows_and_hides_half_written_ones(spark, odd, scratch):
+    earlier = feature_build.build_feature_dataset(spark, odd, store_root=scratch)
+    store = feature_build.store_for(spark, odd, scratch)
+    build = store.new_build("v1")
+    store.write_dataset(earlier.limit(1), build)  # never published
+    assert store.load("v1").count() == earlier.count() > 1
+    later = feature_build.build_feature_dataset(spark, odd, threshold=0.5, store_root=scratch)
+    assert store.metadata("v1")["threshold"] == 0.5 and set(store.load("v1").inputFiles()) == set(later.inputFiles())
+    assert earlier.count() == later.count() and not set(earlier.inputFiles()) & set(later.inputFiles())
+
+
 def test_published_dataset_round_trips_through_csv(spark, sf001, scratch):
     published = feature_build.build_feature_dataset(spark, sf001, store_root=f"{scratch}/fs")
     store = feature_build.store_for(spark, sf001, f"{scratch}/fs")
