@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import market as ops
-from staylens.operators import co_reviews, occupancy, portfolio
+from staylens.operators import co_reviews, duplicates, occupancy, portfolio
+from staylens.operators import price_benchmark as benchmark
 from staylens.operators.features import calendar_range, resolve_cutoff
 from staylens.operators.quality import market_summary_checks
 from staylens.session import job_dir, path_key, source_key
@@ -78,6 +79,16 @@ def co_reviewed_listings(spark: SparkSession, root: str, least_shared: int = 2,
     return co_reviews.co_reviewed(Warehouse(spark, root).review, least_shared, least_similarity)
 
 
+def probable_duplicate_listings(spark: SparkSession, root: str, least_agreeing: int = 8) -> DataFrame:
+    """Pairs of listings that probably offer the same home."""
+    return duplicates.probable_duplicates(Warehouse(spark, root).listing, least_agreeing)
+
+
+def listing_price_benchmark(spark: SparkSession, root: str, guests_apart: int = 1) -> DataFrame:
+    """Each listing's price against the median of similar homes nearby, which is also a price to suggest."""
+    return benchmark.price_benchmark(Warehouse(spark, root).listing, guests_apart)
+
+
 def neighbourhood_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-neighbourhood statistics of the raw listings export."""
     return ops.neighbourhood_stats(Warehouse(spark, root).raw_listings)

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staylens.operators import importance
 from staylens.operators import models as mops
 from staylens.operators import preprocess as pops
 from staylens.operators import requests as rq
 from staylens.operators.drift import population_stability
+from staylens.operators.split import stratified_split
 from staylens.plans.experiments import serving_model
 from staylens.plans.feature_build import published_features
 from staylens.session import run_dir
@@ -156,3 +158,12 @@ def listing_demand_scores(spark: SparkSession, root: str, threshold: float = THR
     out = run_dir(spark, "listing_scores")
     scored.write.partitionBy("cutoff_date").parquet(out)
     return spark.read.parquet(out).select("listing_id", "prediction", "prediction_label", "probability", "threshold")
+
+
+def input_importance(spark: SparkSession, root: str, repeats: int = 5, seed: int = 42) -> DataFrame:
+    """How much ranking quality the serving model loses on the test side when one input is scrambled."""
+    model, pre, _, _ = serving_model(spark, root)
+    test = stratified_split(pops.select_model_inputs(published_features(spark, root))).where("split = 'test'").drop("split")
+    out = run_dir(spark, "input_importance")
+    importance.permuted_scores(test, model, pre, repeats=repeats, seed=seed).write.parquet(out)
+    return importance.input_importance(spark.read.parquet(out))
