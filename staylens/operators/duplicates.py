@@ -5,6 +5,9 @@ listings. Each profile is looked up under every choice of as many attributes as
 agree, so two profiles meet only if they form pairs of the result. They meet once for
 each choice that agrees; the pair is taken from the choice of their first agreeing
 attributes alone.
+
+All joins are merge joins. The rows for all choices are many times the listings that Spark
+judges their size by, so it would gather them on the driver to send them to every task.
 """
 
 from __future__ import annotations
@@ -56,15 +59,15 @@ def probable_duplicates(listing: DataFrame, least_agreeing: int = 8) -> DataFram
     profiles = homes.select("profile").distinct().select("profile", F.inline(F.array_compact(F.array(*choices))))
     meeting = (F.col("a.bits") == F.col("b.bits")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.profile") <= F.col("b.profile"))
     first_choice = _agreeing_bits().bitwiseAND(F.col("a.upto")) == F.col("a.bits")
-    alike = profiles.alias("a").join(profiles.alias("b"), meeting & first_choice).select(F.col("a.profile").alias("one"), F.col("b.profile").alias("other"))
+    alike = profiles.alias("a").join(profiles.alias("b").hint("merge"), meeting & first_choice).select(F.col("a.profile").alias("one"), F.col("b.profile").alias("other"))
 
     ordered = F.col("a.listing_id") < F.col("b.listing_id")
     by_profile = (
-        alike.join(homes.alias("a"), F.col("one") == F.col("a.profile"))
-        .join(homes.alias("b"), F.col("other") == F.col("b.profile"))
+        alike.join(homes.alias("a").hint("merge"), F.col("one") == F.col("a.profile"))
+        .join(homes.alias("b").hint("merge"), F.col("other") == F.col("b.profile"))
         .where((F.col("one") != F.col("other")) | ordered)
     )
-    by_licence = homes.alias("a").join(homes.alias("b"), (F.col("a.licence") == F.col("b.licence")) & ordered)
+    by_licence = homes.alias("a").join(homes.alias("b").hint("merge"), (F.col("a.licence") == F.col("b.licence")) & ordered)
     too_few = F.bit_count(_agreeing_bits()) < least_agreeing  # the others are found by profile
     names = sorted([*ATTRIBUTES, "license"])
     same = lambda name: F.col("a.licence") == F.col("b.licence") if name == "license" else _same(name)

@@ -61,3 +61,7 @@ def test_backfill_scans_calendar_once(spark, sf001):
 def test_calendar_is_scanned_once(spark, sf001, job):
     scans = [b for b in plan_text(job(spark, sf001)).split("\n\n") if "Scan parquet" in b and "calendar_day" in b]
     assert len(scans) == 1
+
+
+def test_likely_duplicates_are_not_gathered_on_the_driver(spark, sf001):
+    assert "Broadcast" not in plan_text(market.probable_duplicate_listings(spark, sf001))
