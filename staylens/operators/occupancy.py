@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.operators.features import FEATURE_CUTOFF_DATES_SQL
+from staylens.operators.spread import by_listing
 
 CURVE_DAYS = 30
 
@@ -30,8 +31,8 @@ def occupancy_spells(calendar: DataFrame) -> DataFrame:
     by_date = Window.partitionBy("listing_id").orderBy("date")
     follows = F.coalesce(F.lag("date").over(by_date) == F.date_sub("date", 1), F.lit(False))
     goes_on = F.coalesce(F.lead("date").over(by_date) == F.date_add("date", 1), F.lit(False))
-    place = F.row_number().over(Window.partitionBy("listing_id", "open").orderBy("date"))
-    days = open_days(calendar).withColumns({"follows": follows, "goes_on": goes_on, "run": F.date_sub("date", place)})
+    place = F.count_if(~F.col("open")).over(by_date.rowsBetween(Window.unboundedPreceding, 0)).cast("int")  # among closed dates
+    days = open_days(by_listing(calendar.select("listing_id", "date", "available"))).withColumns({"follows": follows, "goes_on": goes_on, "run": F.date_sub("date", place)})
     return (
         days.where(~F.col("open"))
         .groupBy("listing_id", "run")

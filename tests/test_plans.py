@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from staylens.operators import backfill, occupancy, spread
 from staylens.operators import features as fops
 from staylens.plans import features, market, modeling, serving
 
@@ -63,5 +64,14 @@ def test_calendar_is_scanned_once(spark, sf001, job):
     assert len(scans) == 1
 
 
+def test_facts_are_dealt_by_listing_however_small_they_shuffle(spark, sf001, monkeypatch):
+    """Else Spark puts ever more rows of the calendar in one task."""
+    monkeypatch.setattr(spread, "FEW_ROWS", 1000)
+    calendar = features.Warehouse(spark, sf001).calendar_day
+    assert spread.by_listing(calendar).rdd.getNumPartitions() == min(-(-calendar.count() // 1000), spread.PLAIN_TASKS)
+    for rows in (occupancy.occupancy_spells(calendar), backfill.calendar_labels_and_windows_at(calendar, features.DEFAULT_BACKFILL_CUTOFFS)):
+        assert "REPARTITION_BY_NUM" in plan_text(rows)
+
+
 def test_likely_duplicates_are_not_gathered_on_the_driver(spark, sf001):
     assert "Broadcast" not in plan_text(market.probable_duplicate_listings(spark, sf001))
