@@ -15,7 +15,7 @@ where P(d) is the running total over days <= d. Running totals from the
 first row are incremental, so the work is O(fact rows + listings x
 (days + cutoffs)). Each window partition holds one listing's rolled-up days
 and probes: a listing whose feed repeats a day many times still has one row
-per day after the roll-up, which is partially aggregated on the map side.
+per day after the roll-up, and the roll-up holds no more than its days.
 Probes are made only for cutoffs whose span overlaps the listing's data.
 """
 
@@ -40,7 +40,7 @@ from staylens.operators.features import (
     assemble_features,
     static_listing_features,
 )
-
+from staylens.operators.spread import by_listing
 
 
 def _zero() -> Column:
@@ -125,8 +125,9 @@ def calendar_labels_and_windows_at(
     cuts = _cuts(cutoffs)
     lo, hi = cuts[0] - dt.timedelta(days=past), cuts[-1] + dt.timedelta(days=future)
     avail = F.coalesce(F.col("available"), F.lit(False))
+    rows = calendar.where((F.col("date") >= F.lit(lo)) & (F.col("date") <= F.lit(hi)))
     daily = (
-        calendar.where((F.col("date") >= F.lit(lo)) & (F.col("date") <= F.lit(hi)))
+        by_listing(rows.select("listing_id", "date", "available", "minimum_nights", "maximum_nights"))
         .groupBy("listing_id", F.col("date").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("n"),
