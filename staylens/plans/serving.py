@@ -136,8 +136,10 @@ def serving_feature_drift(spark: SparkSession, root: str) -> DataFrame:
     training = pops.select_model_inputs(published)
     numeric, text = pops.split_kinds(training, pops.input_columns(training))
     flags = [f.name for f in published.schema.fields if isinstance(f.dataType, T.BooleanType)]
-    accepted = validated_records(Warehouse(spark, root).score_request).where("accepted")
-    return population_stability(training, rq.typed_record(accepted), [c for c in numeric if c not in flags], [*text, *flags])
+    out = run_dir(spark, "request_inputs")  # stored, since each input is looked at many times
+    validated_records(Warehouse(spark, root).score_request).write.parquet(f"{out}/validated")
+    rq.typed_record(spark.read.parquet(f"{out}/validated").where("accepted")).write.parquet(f"{out}/typed")
+    return population_stability(training, spark.read.parquet(f"{out}/typed"), [c for c in numeric if c not in flags], [*text, *flags])
 
 
 def listing_demand_scores(spark: SparkSession, root: str, threshold: float = THRESHOLD) -> DataFrame:

@@ -75,3 +75,7 @@ def test_facts_are_dealt_by_listing_however_small_they_shuffle(spark, sf001, mon
 
 def test_likely_duplicates_are_not_gathered_on_the_driver(spark, sf001):
     assert "Broadcast" not in plan_text(market.probable_duplicate_listings(spark, sf001))
+
+
+def test_drift_reads_stored_request_inputs(spark, sf001):
+    assert "variant" not in plan_text(serving.serving_feature_drift(spark, sf001)).lower()
