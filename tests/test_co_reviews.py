@@ -7,7 +7,7 @@ import random
 import pytest
 from conftest import assert_same, data_dir, duck
 
-from staylens.operators.co_reviews import CO_REVIEWED_SQL, co_reviewed
+from staylens.operators.co_reviews import CO_REVIEWED_SQL, co_reviewed, likely_pairs
 from staylens.plans import market
 
 
@@ -39,3 +39,12 @@ def test_guests_of_every_listing_form_no_pairs_alone(spark):
     assert co_reviewed(spark.createDataFrame(rows, "listing_id long, reviewer_id long")).count() == 0
     with pytest.raises(ValueError):
         co_reviewed(spark.createDataFrame(rows, "listing_id long, reviewer_id long"), least_similarity=0)
+
+
+def test_large_listings_with_one_common_guest_are_not_compared(spark):
+    """Listings 1 and 2 share 1 of their 50 guests, 3 and 4 share 10. Each guest went to two listings."""
+    stays = {1: range(50), 2: range(49, 99), 3: range(100, 150), 4: range(140, 190)}
+    rows = [(k, g) for k, guests in stays.items() for g in guests]
+    rows += [(1000 + g, g) for g in {*range(190)} - {49, 99, *range(140, 150)}]
+    guests = spark.createDataFrame(rows, "listing_id long, reviewer_id long")
+    assert {(r.small, r.large) for r in likely_pairs(guests, 2, 0.1).collect()} == {(3, 4)}
