@@ -65,12 +65,15 @@ def test_calendar_is_scanned_once(spark, sf001, job):
 
 
 def test_facts_are_dealt_by_listing_however_small_they_shuffle(spark, sf001, monkeypatch):
-    """Else Spark puts ever more rows of the calendar in one task."""
+    """Else Spark puts ever more rows of the calendar, or reviews, in one task."""
     monkeypatch.setattr(spread, "FEW_ROWS", 1000)
-    calendar = features.Warehouse(spark, sf001).calendar_day
+    calendar, review = (features.Warehouse(spark, sf001).table(t) for t in ("calendar_day", "review"))
     assert spread.by_listing(calendar).rdd.getNumPartitions() == min(-(-calendar.count() // 1000), spread.PLAIN_TASKS)
     for rows in (occupancy.occupancy_spells(calendar), backfill.calendar_labels_and_windows_at(calendar, features.DEFAULT_BACKFILL_CUTOFFS)):
         assert "REPARTITION_BY_NUM" in plan_text(rows)
+    # Every step on reviews keeps to the tasks that they were dealt to.
+    reviews = plan_text(backfill.review_features_at(review, features.DEFAULT_BACKFILL_CUTOFFS))
+    assert "REPARTITION_BY_NUM" in reviews and "ENSURE_REQUIREMENTS" not in reviews
 
 
 def test_likely_duplicates_are_not_gathered_on_the_driver(spark, sf001):
