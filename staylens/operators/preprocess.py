@@ -24,6 +24,10 @@ from staylens.operators.quality import LABEL_COLUMNS, TARGET
 TEXT_INPUTS = ("room_type", "property_type", "neighbourhood_name")
 LEAKY_INPUT = "future_available_rate_30d"
 
+# Sketches that only bracket an exact median may be coarse: one task merges those of all
+# tasks, which takes time by their size. About 4 in BRACKET_ACCURACY values are then ranked.
+BRACKET_ACCURACY = 5_000
+
 
 def select_model_inputs(df: DataFrame, target: str = TARGET, allow: Sequence[str] = ()) -> DataFrame:
     """listing_id and the target, then every model input in dataset order.
@@ -106,12 +110,14 @@ def fit_medians(train: DataFrame, numeric: Sequence[str], approximate: bool = Fa
     """Median of the non-null training values of each numeric input (one aggregation).
 
     The approximate form keeps a fixed-size sketch per column (rank error
-    1/accuracy). Exact medians interpolate between the two middle values; the sketch
+    1/accuracy). Exact medians interpolate between the two middle values; a coarser sketch
     then only brackets the middle, and the few values inside the brackets are counted
     and ranked, so no task holds all values of a column.
     """
     if not numeric:
         return {}
+    if not approximate:
+        accuracy = BRACKET_ACCURACY
     shares = [0.5] if approximate else [0.5 - 2 / accuracy, 0.5 + 2 / accuracy]
     row = train.agg(*[F.percentile_approx(_finite(c), shares, accuracy).alias(c) for c in numeric]).first()
     found = {c: row[c] for c in numeric if row[c] is not None}

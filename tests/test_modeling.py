@@ -205,3 +205,11 @@ def test_saved_model_scores_like_the_fitted_one(spark, sf001, scratch):
     b = {r["listing_id"]: r["score"] for r in models.score(again, pre.transform(design)).collect()}
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
     assert threshold == 0.5
+
+
+def test_exact_medians_need_no_fine_sketch(spark, monkeypatch):
+    """The sketch only says where to look, so the coarsest one gives the same medians."""
+    monkeypatch.setattr(preprocess, "BRACKET_ACCURACY", 10)
+    rows = spark.range(0, 4000, 1, 7).selectExpr("id * 7919 % 4001 AS a", "IF(id % 3 = 0, NULL, sqrt(id)) AS b")
+    want = rows.selectExpr("percentile(a, 0.5) AS a", "percentile(b, 0.5) AS b").first().asDict()
+    assert preprocess.fit_medians(rows, ["a", "b"]) == pytest.approx(want, abs=1e-12)
