@@ -213,3 +213,21 @@ def test_exact_medians_need_no_fine_sketch(spark, monkeypatch):
     rows = spark.range(0, 4000, 1, 7).selectExpr("id * 7919 % 4001 AS a", "IF(id % 3 = 0, NULL, sqrt(id)) AS b")
     want = rows.selectExpr("percentile(a, 0.5) AS a", "percentile(b, 0.5) AS b").first().asDict()
     assert preprocess.fit_medians(rows, ["a", "b"]) == pytest.approx(want, abs=1e-12)
+
+
+def test_one_fit_serves_designs_with_and_without_the_leaky_input(spark):
+    rows = spark.range(40).selectExpr(
+        "id AS listing_id", "CAST(id % 2 AS INT) AS high_demand_proxy", "IF(id % 5 = 0, NULL, CAST(id AS DOUBLE)) AS beds",
+        "IF(id % 3 = 0, 'a', 'b') AS room_type", "id / 40 AS future_available_rate_30d",
+    )
+    fitted = preprocess.fit_preprocessor(rows)
+    assert fitted.numeric == ["beds", preprocess.LEAKY_INPUT]
+    assert fitted.without(preprocess.LEAKY_INPUT) == preprocess.fit_preprocessor(rows, ["beds", "room_type"])
+
+
+def test_suite_fits_its_inputs_once(spark, sf001, scratch, monkeypatch):
+    fits, fit = [], preprocess.fit_preprocessor
+    monkeypatch.setattr(preprocess, "fit_preprocessor", lambda *a, **k: fits.append(a) or fit(*a, **k))
+    specs = [experiments.RunSpec("baseline", "majority"), experiments.RunSpec("leaky baseline", "majority", leaky=True)]
+    experiments.run_experiment_suite(spark, sf001, specs=specs, store_root=f"{scratch}/runs")
+    assert len(fits) == 1
